@@ -104,11 +104,15 @@ class Scope:
             raise ValueError(f"{level!r} is not below the current level")
         arr = self.children()
         for d in range(self.depth + 1, target):
-            sub = self._model.levels[d][1]
-            arr = F.flatten(F.transform(arr, lambda x, sub=sub: x[sub]))
+            arr = F.flatten(F.transform(arr, _field_getter(self._model.levels[d][1])))
         return arr
 
 
+def _field_getter(name: str):
+    # One-argument lambdas only: Spark reads a second argument as the element index.
+    return lambda x: x[name]
+
+
 Expr = Callable[[Scope], Column]
 
 

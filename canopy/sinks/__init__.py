@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+# The reader maps an empty unquoted field to its null marker and a quoted empty
+# field to "". Spark turns a value equal to the marker into null, so the marker
+# must differ from "" for quoted empty strings to come back as empty strings.
+NULL_MARK = "\u0000"
+
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", header: bool = True, trim: bool = False) -> None:
     """Write a folder of delimited part files, one header line each, replacing the folder.
@@ -43,6 +48,8 @@ def read_delimited_back(spark: SparkSession, path: str, schema: StructType, sep:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_MARK)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )

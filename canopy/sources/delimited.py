@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The reader maps an empty unquoted field to its null marker and a quoted empty
+# field to "". Spark turns a value equal to the marker into null, so the marker
+# must differ from "" for quoted empty strings to come back as empty strings.
+NULL_MARK = "\u0000"
+
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ";") -> DataFrame:
     """Read ``sep``-separated files with one header line each.
@@ -20,6 +25,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | None = N
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_MARK)
+        .option("emptyValue", "")
     )
     if schema is not None:
         reader = reader.schema(schema)

@@ -1,0 +1,8 @@
+WITH d AS (
+  SELECT delivery_id, min(change_kind) AS change_kind,
+    (epoch_us(min(received_at)) - epoch_us(min(sent_at))) / 1000000.0 AS lag
+  FROM enrollment_deliveries GROUP BY delivery_id
+)
+SELECT change_kind, count(*) AS deliveries, quantile_disc(lag, 0.5) AS p50, quantile_disc(lag, 0.9) AS p90,
+  quantile_disc(lag, 0.99) AS p99, max(lag) AS max_lag
+FROM d GROUP BY change_kind

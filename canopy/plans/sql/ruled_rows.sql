@@ -28,7 +28,7 @@ ruled_rows AS (
     c.sect_nbr AS subGroup,
     CASE c.plcy_fam_compnt_cd WHEN 'A' THEN 'MED' WHEN 'B' THEN 'DEN' END AS coverageCode,
     CASE WHEN c.pd_thru_dt IS NOT NULL AND NOT c.pay_fail
-         THEN strftime(CAST(c.pd_thru_dt AS DATE) + 31, '%Y-%m-%d') END AS payThruDate,
+         THEN strftime(TRY_CAST(c.pd_thru_dt AS DATE) + 31, '%Y-%m-%d') END AS payThruDate,
     CAST(NULL AS VARCHAR) AS pendThruDate,
     CASE WHEN e.failed THEN 'C_PAY' END AS ruleError,
     ['P_ID', 'P_GID'] AS policy_trace,

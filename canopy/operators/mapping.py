@@ -118,13 +118,10 @@ class OutCol:
     join_list: bool = False
 
 
-def project_leaves(df: DataFrame, record_levels: list[tuple[str, str | None]], layout: list[OutCol]) -> DataFrame:
-    """Flatten records to one row per leaf and select a layout in one generator.
+def leaf_array(record_levels: list[tuple[str, str | None]], layout: list[OutCol]) -> Column:
+    """Per entity, the array of layout structs of all its leaves.
 
-    ``record_levels`` is ``[(level_name, children_field), ...]`` root first. The
-    layout's structs are built inside the entity with nested ``transform`` and
-    emitted by a single ``posexplode_outer``, so no wide intermediate row per
-    member is materialized and no size predicate is pushed upstream.
+    ``record_levels`` is ``[(level_name, children_field), ...]`` root first.
     """
     names = [lv for lv, _ in record_levels]
 
@@ -148,6 +145,16 @@ def project_leaves(df: DataFrame, record_levels: list[tuple[str, str | None]], l
         return F.flatten(F.transform(arr, lambda x: rows(depth + 1, {**scope, child_level: x})))
 
     scope0: dict[str, Column | None] = {n: None for n in names}
-    arr = rows(0, scope0)
+    return rows(0, scope0)
+
+
+def project_leaves(df: DataFrame, record_levels: list[tuple[str, str | None]], layout: list[OutCol]) -> DataFrame:
+    """Flatten records to one row per leaf and select a layout in one generator.
+
+    The layout's structs are built inside the entity with nested ``transform``
+    and emitted by a single ``posexplode_outer``, so no wide intermediate row
+    per member is materialized and no size predicate is pushed upstream.
+    """
+    arr = leaf_array(record_levels, layout)
     out = df.select(F.posexplode_outer(arr).alias("__pos", "__row")).where(F.col("__pos").isNotNull())
     return out.select(*[F.col("__row")[oc.name].alias(oc.name) for oc in layout])

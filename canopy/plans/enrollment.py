@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from canopy.operators.hierarchy import Hierarchy, Level, flatten, nest
-from canopy.operators.mapping import LevelRecord, Null, OutCol, RecordSpec, Trace, map_records, placeholder_children, project_leaves
+from canopy.operators.mapping import LevelRecord, Null, OutCol, RecordSpec, Trace, leaf_array, map_records, placeholder_children, project_leaves
 from canopy.operators.rules import Rule, RuleEngine, RuleModel, compile_rule_table, load_rule_table
 
 # The 24 columns of the flat enrollment table, in table order.
@@ -271,3 +271,19 @@ def run_extract(flat: DataFrame, rule_book: DataFrame, group: str = "extract", p
     records = records_from_flat(conform_source(flat))
     rules = rules_from_table(rule_book, records)
     return extract_rows(apply_rules(records, rules, group, passes))
+
+
+def extract_array(records: DataFrame) -> DataFrame:
+    """Per policy: its key and the array of its extract rows (kept per policy in stores)."""
+    return records.select(
+        F.col("subscriberID").alias("sub_id"),
+        F.col("corporationEntityCode").alias("corp_ent_cd"),
+        leaf_array(list(RECORD_LEVELS), EXTRACT_LAYOUT).alias("rows"),
+    )
+
+
+def records_per_delivery(rows: DataFrame, delivery_id: str = "delivery_id") -> DataFrame:
+    """Records of the policies formed by each delivery's rows (the delivery id joins the root key)."""
+    by_delivery = Hierarchy((Level("policy", (delivery_id, *POLICY_KEYS), "members"), *HIERARCHY.levels[1:]))
+    nested = nest(rows.select(delivery_id, *SOURCE_COLUMNS), by_delivery)
+    return map_records(nested, by_delivery, RECORD_SPEC, extra_root=[delivery_id])

@@ -196,3 +196,25 @@ def sink_table(spark: SparkSession, data_dir: str, table: str = "canopy_out.enro
         ensure_database(spark, database)
     write_table(enrollment_extract(spark, data_dir), table)
     return spark.table(table)
+
+
+# -- landing files -----------------------------------------------------------------
+
+
+def landing_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed landing data lines parsed into the 24 text columns, keyed by file and line."""
+    good, _ = landing_rows(spark, data_dir)
+    return good
+
+
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed landing lines with the reason (quote or field_count) and the field count."""
+    _, bad = landing_rows(spark, data_dir)
+    return bad
+
+
+def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: byte-order mark, header, repeated headers, line endings and line counts."""
+    from canopy.sources.landing import header_report
+
+    return header_report(read_table(spark, data_dir, "landing_lines"), LANDING_LAYOUT)

@@ -173,8 +173,11 @@ def rules_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.leaf_columns(ruled, TARGET_LAYOUT)
 
 
-def all_firings(ruled: DataFrame) -> DataFrame:
-    """One row per firing: (policy key, level, rule_name, grp_nbr of the coverage or null)."""
+def all_firings(ruled: DataFrame, with_key: str | None = None) -> DataFrame:
+    """One row per firing: level, rule_name and the coverage's grp_nbr (null above coverages).
+
+    ``with_key`` names a root column to carry along.
+    """
     fired = F.concat(
         F.transform("rulesTriggered", lambda r: F.struct(F.lit("policy").alias("level"), r.alias("rule"), F.lit(None).cast(StringType()).alias("grp"))),
         F.flatten(
@@ -192,7 +195,9 @@ def all_firings(ruled: DataFrame) -> DataFrame:
             )
         ),
     )
-    return ruled.select(F.explode(fired).alias("f")).select("f.level", F.col("f.rule").alias("rule_name"), F.col("f.grp").alias("grp_nbr"))
+    keep = [with_key] if with_key else []
+    out = ruled.select(*keep, F.explode(fired).alias("f"))
+    return out.select(*keep, "f.level", F.col("f.rule").alias("rule_name"), F.col("f.grp").alias("grp_nbr"))
 
 
 REPORT_SCHEMA = StructType(

@@ -244,3 +244,43 @@ def rule_firings_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     ruled = ruled_records(source_rows(spark, data_dir), rule_book(spark, data_dir))
     fired = all_firings(ruled).where(F.col("level") == "coverage")
     return fired.groupBy("grp_nbr", "rule_name").agg(F.count(F.lit(1)).alias("firings"))
+
+
+def _python_rule_pass(spark: SparkSession, data_dir: str, with_index: bool) -> DataFrame:
+    from canopy.operators.entities import map_entities as run_per_entity
+    from canopy.operators.rule_function import rule_pass
+    from canopy.operators.rules import load_rule_table
+
+    records = E.ENGINE.prepare(E.records_from_flat(source_rows(spark, data_dir)))
+    E.rules_from_table(rule_book(spark, data_dir), records)  # rejects unknown fields before any row runs
+    rows = sorted(
+        (r for r in load_rule_table(rule_book(spark, data_dir)) if r.enabled and r.rule_group == EXTRACT_GROUP),
+        key=lambda r: (-r.priority, r.rule_name),
+    )
+    model = E.RULE_MODEL
+
+    if with_index:
+        def fn(entity: dict, index: int) -> dict:
+            return rule_pass(entity, rows, model)
+    else:
+        def fn(entity: dict) -> dict:
+            return rule_pass(entity, rows, model)
+
+    return run_per_entity(records, fn, error_field=model.error, with_index=with_index)
+
+
+def map_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule pass as a Python function over whole policies; same rows as rules_from_table."""
+    return E.leaf_columns(_python_rule_pass(spark, data_dir, with_index=False), TARGET_LAYOUT)
+
+
+def map_entities_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same function, also told its partition index; one row per policy."""
+    ruled = _python_rule_pass(spark, data_dir, with_index=True)
+    return ruled.select(
+        F.col("subscriberID").alias("sub_id"),
+        F.col("corporationEntityCode").alias("corp_ent_cd"),
+        "partition_index",
+        _coverage_count().cast(LongType()).alias("coverages"),
+        "ruleError",
+    )

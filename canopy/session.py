@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the running session: the SparkContext checkpoint directory, or
-    the ``spark.checkpoint.dir`` setting. Jobs write intermediate tables and
-    streaming checkpoints below it, never to a machine-local folder.
+    Read from the running session: the SparkContext checkpoint directory or
+    the ``spark.checkpoint.dir`` setting. When neither is set, a folder below
+    the session's warehouse (which every executor reaches) is used and
+    registered as the checkpoint directory. Jobs write intermediate tables and
+    streaming checkpoints below it, never to a machine-local temporary folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir "
-            "(or SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
-    return root
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_canopy_checkpoints"
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -19,7 +19,7 @@ from typing import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canopy.operators.feed import FeedSpec, winners
+from canopy.operators.feed import FeedSpec, winner_rows, winners
 
 STAMP_SENT = "win_sent"
 STAMP_ID = "win_id"
@@ -79,7 +79,7 @@ class EntityStore:
         newer = newer.checkpoint(eager=True)
 
         full = newer.where(F.col("win_kind") == spec.full)
-        rows = feed.join(full.select(F.col("win_id").alias(spec.id)), spec.id, "left_semi").dropDuplicates()
+        rows = winner_rows(feed, spec, full).dropDuplicates()
         built = build(rows)
         payload = [c for c in built.columns if c not in self.keys]
         replaced = built.join(full, self.keys).select(

@@ -1,18 +1,16 @@
 -- shared: WITH clauses used by other reference queries.
-WITH deliveries AS (
-  SELECT delivery_id, min(sent_at) AS sent_at, min(change_kind) AS change_kind, min(sub_id) AS sub_id, min(corp_ent_cd) AS corp_ent_cd
-  FROM enrollment_deliveries GROUP BY delivery_id
-),
-winners AS (
-  SELECT sub_id, corp_ent_cd, arg_max(delivery_id, (sent_at, delivery_id)) AS win_id,
-    arg_max(change_kind, (sent_at, delivery_id)) AS win_kind
-  FROM deliveries GROUP BY sub_id, corp_ent_cd
+WITH winners AS (
+  SELECT sub_id, corp_ent_cd, arg_max(delivery_id, (sent_at, delivery_id, change_kind)) AS win_id,
+    arg_max(sent_at, (sent_at, delivery_id, change_kind)) AS win_sent,
+    arg_max(change_kind, (sent_at, delivery_id, change_kind)) AS win_kind
+  FROM enrollment_deliveries GROUP BY sub_id, corp_ent_cd
 ),
 delivered AS (
   SELECT DISTINCT e.delivery_id, e.grp_nbr, e.sub_id, e.plcy_fam_compnt_cd, e.mbr_nbr, e.lst_nm, e.fst_nm, e.mid_nm, e.dob,
     e.relshp_cd, e.gndr_cd, e.covrg_eff_dt, e.covrg_end_dt, e.pd_thru_dt, e.postl_addr_ln_1_nm, e.postl_addr_ln_2_nm,
     e.cty_nm, e.st_cd, e.zip_cd, e.hom_phn_nbr, e.sect_nbr, e.corp_ent_cd, e.src_sys_nm, e.qlfy_hlth_pln_id, e.lob_cd
-  FROM enrollment_deliveries e JOIN winners w ON e.delivery_id = w.win_id WHERE w.win_kind = 'FULL'
+  FROM enrollment_deliveries e JOIN winners w ON e.sub_id = w.sub_id AND e.corp_ent_cd = w.corp_ent_cd
+    AND e.delivery_id = w.win_id AND e.sent_at = w.win_sent AND e.change_kind = w.win_kind WHERE w.win_kind = 'FULL'
 ),
 current_rows AS (
   SELECT m.*, 'snapshot' AS source, CAST(NULL AS BIGINT) AS delivery_id FROM member_coverages m

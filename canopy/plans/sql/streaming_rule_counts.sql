@@ -5,21 +5,21 @@ WITH d AS (
   FROM enrollment_deliveries WHERE change_kind = 'FULL'
 ),
 checked AS (
-  SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS received_date,
+  SELECT *, CAST(timezone('UTC', min(received_at) OVER (PARTITION BY delivery_id)) AS DATE) AS received_date,
     (pd_thru_dt IS NOT NULL
       AND NOT coalesce(regexp_full_match(pd_thru_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                        AND try_strptime(pd_thru_dt, '%Y-%m-%d') IS NOT NULL, false)) AS pay_fail
   FROM d
 ),
-errs AS (SELECT delivery_id, bool_or(pay_fail) AS failed FROM checked GROUP BY delivery_id),
+errs AS (SELECT delivery_id, sub_id, corp_ent_cd, bool_or(pay_fail) AS failed FROM checked GROUP BY delivery_id, sub_id, corp_ent_cd),
 members AS (
-  SELECT DISTINCT c.delivery_id, received_date, failed, mbr_nbr, lst_nm, fst_nm, mid_nm, dob, relshp_cd, gndr_cd,
+  SELECT DISTINCT c.delivery_id, sub_id, corp_ent_cd, received_date, failed, mbr_nbr, lst_nm, fst_nm, mid_nm, dob, relshp_cd, gndr_cd,
     postl_addr_ln_1_nm, postl_addr_ln_2_nm, cty_nm, st_cd, zip_cd, hom_phn_nbr
-  FROM checked c JOIN errs USING (delivery_id)
+  FROM checked c JOIN errs USING (delivery_id, sub_id, corp_ent_cd)
 ),
 fired AS (
-  SELECT DISTINCT delivery_id, received_date, 'P_ID' AS rule_name FROM checked
-  UNION ALL SELECT DISTINCT delivery_id, received_date, 'P_GID' FROM checked
+  SELECT delivery_id, received_date, 'P_ID' AS rule_name FROM (SELECT DISTINCT delivery_id, sub_id, corp_ent_cd, received_date FROM checked)
+  UNION ALL SELECT delivery_id, received_date, 'P_GID' FROM (SELECT DISTINCT delivery_id, sub_id, corp_ent_cd, received_date FROM checked)
   UNION ALL SELECT delivery_id, received_date, 'M_INITIAL' FROM members WHERE mid_nm IS NOT NULL
   UNION ALL SELECT delivery_id, received_date, 'M_RELATION' FROM members WHERE relshp_cd IN ('SB', 'SP', 'CH', 'OT')
   UNION ALL SELECT delivery_id, received_date, 'M_MARITAL' FROM members WHERE relshp_cd = 'SP' AND NOT failed

@@ -44,6 +44,16 @@ class EntityStore:
             .parquet(self.path)
         )
 
+    def exists(self) -> bool:
+        """Whether the store has been seeded (so a restarted job resumes instead of re-seeding)."""
+        from pyspark.errors import AnalysisException
+
+        try:
+            self.spark.read.parquet(self.path).schema
+        except AnalysisException:
+            return False
+        return True
+
     def versions(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 

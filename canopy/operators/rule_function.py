@@ -84,7 +84,11 @@ def _value(row: RuleRow, node: dict, ancestors: list[dict]):
 
 
 def rule_pass(entity: dict, rules: Sequence[RuleRow], model: RuleModel, passes: int = 1) -> dict:
-    """Apply enabled rule rows (already in firing order) to one entity in place and return it."""
+    """Apply enabled rule rows (already in firing order) to one entity in place and return it.
+
+    Passes that fired are counted when more than one pass runs, as the
+    expression engine does.
+    """
     for row in rules:
         if row.cond_op not in COND_OPS or row.set_op not in SET_OPS:
             raise ValueError(f"rule {row.rule_name}: unknown operation")
@@ -108,7 +112,7 @@ def rule_pass(entity: dict, rules: Sequence[RuleRow], model: RuleModel, passes:
             if failing:
                 entity[model.error] = row.rule_name
                 entity[model.failures] = failing
-        if _count(entity, model) > fired_before:
+        if passes > 1 and _count(entity, model) > fired_before:
             entity[model.passes] = (entity.get(model.passes) or 0) + 1
     return entity
 

@@ -118,11 +118,13 @@ Expr = Callable[[Scope], Column]
 
 @dataclass(frozen=True)
 class Rule:
-    """One rule. ``reads`` lists the fields its condition reads (None if unknown).
+    """One rule. ``reads`` lists the fields its condition reads; ``uses`` every
+    field its condition, assignments and guard read (None when unknown).
 
     Rules whose condition reads descendants must leave ``reads`` as None, so
     that repeated passes are driven to a fixed point by checking progress
-    instead of by the static bound.
+    instead of by the static bound. Known ``uses`` let consecutive rules of one
+    level share a single projection when none reads what an earlier one writes.
     """
 
     name: str
@@ -133,6 +135,7 @@ class Rule:
     group: str = "default"
     require: Expr | None = None
     reads: frozenset[str] | None = None
+    uses: frozenset[str] | None = None
 
     @property
     def writes(self) -> frozenset[str]:
@@ -179,6 +182,32 @@ def stable_pass_bound(rules: Sequence[Rule]) -> int | None:
     return best + 1
 
 
+def fuse_rules(rules: Sequence[Rule]) -> list[list[Rule]]:
+    """Split ordered rules into runs that can share one projection.
+
+    A run holds consecutive rules of one level. A rule joins the run only if
+    every field it uses is untouched by the earlier rules of the run, so
+    evaluating the whole run against the node as it was before the run gives
+    exactly the sequential result; a rule with a guard ends its run, because
+    a failure must stop the rules after it.
+    """
+    runs: list[list[Rule]] = []
+    for r in rules:
+        run = runs[-1] if runs else None
+        if (
+            run
+            and run[-1].level == r.level
+            and run[-1].require is None
+            and r.uses is not None
+            and all(x.uses is not None for x in run)
+            and not (r.uses & frozenset().union(*[x.writes for x in run]))
+        ):
+            run.append(r)
+        else:
+            runs.append([r])
+    return runs
+
+
 class RuleEngine:
     """Applies ordered rules to entity rows shaped as ``model`` describes."""
 
@@ -229,16 +258,30 @@ class RuleEngine:
         ok = F.coalesce(rule.require(scope), F.lit(False))
         return active & ok, active & ~ok
 
-    def _rebuild(self, rule: Rule, fields: list[list[str]], scope: Scope, fire: Column, node: Column | None, depth: int) -> list[Column]:
+    def _rebuild(self, run: Sequence[Rule], fires: Sequence[Column], fields: list[list[str]], scope: Scope, node: Column | None, depth: int) -> list[Column]:
+        """The node's fields after a run of rules, all evaluated on the node as it was."""
         m = self.model
         get = (lambda f: F.col(f)) if node is None else (lambda f: node[f])
-        sets = {f: fn(scope) for f, fn in rule.set}
+        writers: dict[str, list[tuple[Column, Column]]] = {}
+        for rule, fire in zip(run, fires):
+            for f, fn in rule.set:
+                writers.setdefault(f, []).append((fire, fn(scope)))
         cols: list[Column] = []
         for f in fields[depth]:
-            if f in sets:
-                cols.append(F.when(fire, sets[f]).otherwise(get(f)).alias(f))
+            if f in writers:
+                # The last rule that fires wins.
+                expr = None
+                for fire, value in reversed(writers[f]):
+                    expr = F.when(fire, value) if expr is None else expr.when(fire, value)
+                cols.append(expr.otherwise(get(f)).alias(f))
             elif f == m.trace:
-                cols.append(F.when(fire, F.array_append(get(f), F.lit(rule.name))).otherwise(get(f)).alias(f))
+                trace = get(f)
+                if len(run) == 1:
+                    new = F.when(fires[0], F.array_append(trace, F.lit(run[0].name))).otherwise(trace)
+                else:
+                    fired = F.array_compact(F.array(*[F.when(fire, F.lit(r.name)) for r, fire in zip(run, fires)]))
+                    new = F.concat(trace, fired)
+                cols.append(new.alias(f))
             else:
                 cols.append(get(f).alias(f))
         children = m.levels[depth][1]
@@ -247,19 +290,32 @@ class RuleEngine:
         return cols
 
     def apply_rule(self, df: DataFrame, rule: Rule, fields: list[list[str]]) -> DataFrame:
+        return self.apply_run(df, [rule], fields)
+
+    def apply_run(self, df: DataFrame, run: Sequence[Rule], fields: list[list[str]]) -> DataFrame:
+        """One projection applying a run of same-level rules (see ``fuse_rules``)."""
         m = self.model
-        target = m.depth(rule.level)
+        target = m.depth(run[0].level)
+        guarded = run[-1] if run[-1].require is not None else None
         ok = F.col(m.error).isNull()
 
+        def logic(scope: Scope, trace: Column):
+            fires, fail = [], None
+            for r in run:
+                fire, f = self._node_logic(r, scope, trace)
+                fires.append(fire)
+                if f is not None:
+                    fail = f
+            return fires, fail
+
         if target == 0:
             scope = Scope(m, fields, [None])
-            fire, fail = self._node_logic(rule, scope, F.col(m.trace))
-            fire = ok & fire
-            new = self._rebuild(rule, fields, scope, fire, None, 0)
-            out = {f: c for f, c in zip(fields[0], new)}
+            fires, fail = logic(scope, F.col(m.trace))
+            fires = [ok & f for f in fires]
+            out = {f: c for f, c in zip(fields[0], self._rebuild(run, fires, fields, scope, None, 0))}
             if fail is not None:
                 fail = ok & fail
-                out[m.error] = F.when(fail, F.lit(rule.name)).otherwise(F.col(m.error)).alias(m.error)
+                out[m.error] = F.when(fail, F.lit(guarded.name)).otherwise(F.col(m.error)).alias(m.error)
                 out[m.failures] = F.when(fail, F.lit(1)).otherwise(F.col(m.failures)).alias(m.failures)
             return df.select(*[out.get(c, F.col(c)) for c in df.columns])
 
@@ -269,8 +325,8 @@ class RuleEngine:
                 sc_nodes = nodes + [x]
                 if depth == target:
                     scope = Scope(m, fields, sc_nodes)
-                    fire, _ = self._node_logic(rule, scope, x[m.trace])
-                    return F.struct(*self._rebuild(rule, fields, scope, fire, x, depth))
+                    fires, _ = logic(scope, x[m.trace])
+                    return F.struct(*self._rebuild(run, fires, fields, scope, x, depth))
                 children = m.levels[depth][1]
                 cols = [x[f].alias(f) for f in fields[depth]]
                 cols.append(rebuild_list(depth + 1, sc_nodes, x[children]).alias(children))
@@ -282,7 +338,7 @@ class RuleEngine:
             if depth == target:
                 def failing(x: Column) -> Column:
                     scope = Scope(m, fields, nodes + [x])
-                    _, fail = self._node_logic(rule, scope, x[m.trace])
+                    _, fail = self._node_logic(guarded, scope, x[m.trace])
                     return fail
 
                 return F.size(F.filter(arr, failing))
@@ -292,22 +348,22 @@ class RuleEngine:
         root_children = m.levels[0][1]
         new_children = rebuild_list(1, [None], F.col(root_children))
         out = {root_children: F.when(ok, new_children).otherwise(F.col(root_children)).alias(root_children)}
-        if rule.require is not None:
-            n_fail = F.when(ok, count_failures(1, [None], F.col(root_children))).otherwise(F.lit(0))
-            out["__fail"] = n_fail.alias("__fail")
-            staged = df.select(*[out.get(c, F.col(c)) for c in df.columns], out["__fail"])
-            failed = F.col("__fail") > 0
-            return staged.select(
-                *[
-                    F.when(failed, F.lit(rule.name)).otherwise(F.col(c)).alias(c)
-                    if c == m.error
-                    else F.when(failed, F.col("__fail")).otherwise(F.col(c)).alias(c)
-                    if c == m.failures
-                    else F.col(c)
-                    for c in df.columns
-                ]
-            )
-        return df.select(*[out.get(c, F.col(c)) for c in df.columns])
+        if guarded is None:
+            return df.select(*[out.get(c, F.col(c)) for c in df.columns])
+        # The failure count reads the entity as it was before the run, in the same projection.
+        n_fail = F.when(ok, count_failures(1, [None], F.col(root_children))).otherwise(F.lit(0))
+        staged = df.select(*[out.get(c, F.col(c)) for c in df.columns], n_fail.alias("__fail"))
+        failed = F.col("__fail") > 0
+        return staged.select(
+            *[
+                F.when(failed, F.lit(guarded.name)).otherwise(F.col(c)).alias(c)
+                if c == m.error
+                else F.when(failed, F.col("__fail")).otherwise(F.col(c)).alias(c)
+                if c == m.failures
+                else F.col(c)
+                for c in df.columns
+            ]
+        )
 
     # -- passes -------------------------------------------------------------
 
@@ -322,13 +378,15 @@ class RuleEngine:
             add[m.passes] = F.lit(0)
         return df.withColumns(add) if add else df
 
-    def run_pass(self, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    def run_pass(self, df: DataFrame, rules: Sequence[Rule], track: bool = True) -> DataFrame:
+        """One pass of ordered rules; with ``track`` it also counts the pass if it fired."""
         m = self.model
         fields = m.level_fields(df.schema)
-        before = df.withColumn("__fired_before", self.total_fired(fields))
-        cur = before
-        for r in rules:
-            cur = self.apply_rule(cur, r, fields)
+        cur = df.withColumn("__fired_before", self.total_fired(fields)) if track else df
+        for run in fuse_rules(rules):
+            cur = self.apply_run(cur, run, fields)
+        if not track:
+            return cur
         progressed = self.total_fired(fields) > F.col("__fired_before")
         return cur.withColumn(m.passes, F.col(m.passes) + F.when(progressed, 1).otherwise(0)).drop("__fired_before")
 
@@ -336,7 +394,8 @@ class RuleEngine:
         """Apply the rules of ``group``; ``passes=None`` repeats passes until none fires.
 
         Adds the entity columns ``ruleError`` (first failed rule), ``ruleFailures``
-        (nodes that failed it) and ``firingPasses`` (passes that fired a rule).
+        (nodes that failed it) and ``firingPasses`` (passes that fired a rule;
+        counted when more than one pass may run).
         """
         ordered = order_rules(rules, group)
         self.validate(ordered, df.schema)
@@ -347,8 +406,11 @@ class RuleEngine:
             passes = stable_pass_bound(ordered)
             if passes is None:
                 return self._until_stable(cur, ordered)
+            for _ in range(passes):
+                cur = self.run_pass(cur, ordered, track=True)
+            return cur
         for _ in range(passes):
-            cur = self.run_pass(cur, ordered)
+            cur = self.run_pass(cur, ordered, track=passes > 1)
         return cur
 
     def _until_stable(self, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -430,16 +492,20 @@ def compile_rule(row: RuleRow, model: RuleModel, fields: list[list[str]]) -> Rul
     sop, arg = row.set_op, row.set_arg
     if sop not in SET_OPS:
         raise ValueError(f"rule {name}: unknown set operation {sop!r}")
+    used = {cf}
     if sop == "const":
         setter = lambda s: F.lit(arg).cast(StringType())
     elif sop == "copy":
         src = need(arg or "", "source field")
+        used.add(src)
         setter = lambda s: s[src]
     elif sop == "join":
         parts = [need(p, "joined field") for p in (arg or "").split(",")]
+        used.update(parts)
         setter = lambda s: join_fields([s[p] for p in parts])
     elif sop == "first_char":
         src = need(arg or "", "source field")
+        used.add(src)
         setter = lambda s: first_char(s[src])
     elif sop == "map":
         pairs = []
@@ -462,11 +528,13 @@ def compile_rule(row: RuleRow, model: RuleModel, fields: list[list[str]]) -> Rul
         except ValueError as exc:
             raise ValueError(f"rule {name}: add_days needs 'field,N', got {arg!r}") from exc
         src = need(src_name, "date field")
+        used.add(src)
         setter = lambda s: add_days(s[src], days)
 
     require = None
     if row.require_date:
         rf = need(row.require_date, "required date field")
+        used.add(rf)
         require = lambda s: is_valid_date(s[rf])
 
     return Rule(
@@ -478,6 +546,7 @@ def compile_rule(row: RuleRow, model: RuleModel, fields: list[list[str]]) -> Rul
         group=row.rule_group,
         require=require,
         reads=frozenset({cf}),
+        uses=frozenset(used),
     )
 
 

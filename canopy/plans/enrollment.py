@@ -287,3 +287,23 @@ def records_per_delivery(rows: DataFrame, delivery_id: str = "delivery_id") -> D
     by_delivery = Hierarchy((Level("policy", (delivery_id, *POLICY_KEYS), "members"), *HIERARCHY.levels[1:]))
     nested = nest(rows.select(delivery_id, *SOURCE_COLUMNS), by_delivery)
     return map_records(nested, by_delivery, RECORD_SPEC, extra_root=[delivery_id])
+
+
+def record_schema(providers: bool = True) -> StructType:
+    """The declared schema of policy records, every leaf text, lists of child records.
+
+    With ``providers`` each coverage also declares its list of providers.
+    """
+    from pyspark.sql.types import ArrayType
+
+    def level(fields, extra=()):
+        out = []
+        for name, src in fields:
+            dtype = ArrayType(StringType()) if isinstance(src, Trace) else StringType()
+            out.append(StructField(name, dtype, True))
+        return StructType(out + list(extra))
+
+    provider = StructType([StructField(f, StringType(), True) for f in PROVIDER_FIELDS])
+    coverage = level(COVERAGE_RECORD, [StructField("providers", ArrayType(provider), True)] if providers else [])
+    member = level(MEMBER_RECORD, [StructField("coverages", ArrayType(coverage), True)])
+    return level(POLICY_RECORD, [StructField("members", ArrayType(member), True)])

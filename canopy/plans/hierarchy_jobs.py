@@ -121,3 +121,21 @@ def map_blank_children(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.col("m")["coverages"]).alias("coverage_count"),
         blank_children(F.col("m")["coverages"], E.PROVIDER_FIELDS).alias("blanks"),
     )
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records imposed on the declared record schema: fields reordered and
+    widened as declared, and declared fields the data lacks (the coverages'
+    provider lists) added as nulls, inside the nested lists too."""
+    records = E.records_from_flat(source_rows(spark, data_dir))
+    return records.to(E.record_schema(providers=True))
+
+
+def sink_json_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the nested records that go into the rules as JSON lines (nulls kept) and read them back."""
+    from canopy.session import work_dir
+    from canopy.sinks import write_json
+
+    path = output_dir or work_dir(spark, "records-json")
+    write_json(E.records_from_flat(source_rows(spark, data_dir), providers=True), path)
+    return spark.read.schema(E.record_schema(providers=True)).json(path)

@@ -173,30 +173,34 @@ def rules_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.leaf_columns(ruled, TARGET_LAYOUT)
 
 
-def all_firings(ruled: DataFrame, with_key: str | None = None) -> DataFrame:
-    """One row per firing: level, rule_name and the coverage's grp_nbr (null above coverages).
+def firing_events() -> F.Column:
+    """Per entity, one struct per firing: level, rule and the coverage's grp_nbr (null above coverages)."""
+    none = F.lit(None).cast(StringType())
 
-    ``with_key`` names a root column to carry along.
-    """
-    fired = F.concat(
-        F.transform("rulesTriggered", lambda r: F.struct(F.lit("policy").alias("level"), r.alias("rule"), F.lit(None).cast(StringType()).alias("grp"))),
+    def events(trace, level: str, grp) -> F.Column:
+        return F.transform(trace, lambda r: F.struct(F.lit(level).alias("level"), r.alias("rule"), grp.alias("grp")))
+
+    return F.concat(
+        events(F.col("rulesTriggered"), "policy", none),
         F.flatten(
             F.transform(
                 "members",
                 lambda m: F.concat(
-                    F.transform(m["rulesTriggered"], lambda r: F.struct(F.lit("member").alias("level"), r.alias("rule"), F.lit(None).cast(StringType()).alias("grp"))),
-                    F.flatten(
-                        F.transform(
-                            m["coverages"],
-                            lambda c: F.transform(c["rulesTriggered"], lambda r: F.struct(F.lit("coverage").alias("level"), r.alias("rule"), c["grpID"].alias("grp"))),
-                        )
-                    ),
+                    events(m["rulesTriggered"], "member", none),
+                    F.flatten(F.transform(m["coverages"], lambda c: events(c["rulesTriggered"], "coverage", c["grpID"]))),
                 ),
             )
         ),
     )
+
+
+def all_firings(ruled: DataFrame, with_key: str | None = None) -> DataFrame:
+    """One row per firing: level, rule_name and the coverage's grp_nbr (null above coverages).
+
+    ``with_key`` names a root column to carry along.
+    """
     keep = [with_key] if with_key else []
-    out = ruled.select(*keep, F.explode(fired).alias("f"))
+    out = ruled.select(*keep, F.explode(firing_events()).alias("f"))
     return out.select(*keep, "f.level", F.col("f.rule").alias("rule_name"), F.col("f.grp").alias("grp_nbr"))
 
 
@@ -210,17 +214,25 @@ def rule_report(spark: SparkSession, ruled: DataFrame, rules) -> DataFrame:
 
     Firings count nodes (two identical coverage rows are two coverages);
     failures count the nodes where the rule's required date check failed;
-    policies_failed counts the policies it gave an error.
+    policies_failed counts the policies it gave an error. Firings and the
+    entity's failure become one stream of events, summed in one aggregation
+    that combines map-side, so the rules are evaluated once.
     """
-    catalog = spark.createDataFrame([(r.name, r.level, i) for i, r in enumerate(rules)], REPORT_SCHEMA)
-    firings = all_firings(ruled).groupBy("rule_name").agg(F.count(F.lit(1)).alias("firings"))
-    failures = (
-        ruled.where(F.col("ruleError").isNotNull())
-        .groupBy(F.col("ruleError").alias("rule_name"))
-        .agg(F.sum("ruleFailures").alias("failures"), F.count(F.lit(1)).alias("policies_failed"))
+    fired = F.transform(
+        firing_events(),
+        lambda e: F.struct(e["rule"].alias("rule_name"), F.lit(1).alias("f"), F.lit(0).alias("x"), F.lit(0).alias("p")),
+    )
+    failed = F.when(
+        F.col("ruleError").isNotNull(),
+        F.array(F.struct(F.col("ruleError").alias("rule_name"), F.lit(0).alias("f"), F.col("ruleFailures").alias("x"), F.lit(1).alias("p"))),
+    ).otherwise(F.array().cast("array<struct<rule_name:string,f:int,x:int,p:int>>"))
+    events = ruled.select(F.inline(F.concat(fired, failed)))
+    totals = events.groupBy("rule_name").agg(
+        F.sum("f").alias("firings"), F.sum("x").alias("failures"), F.sum("p").alias("policies_failed")
     )
+    catalog = spark.createDataFrame([(r.name, r.level, i) for i, r in enumerate(rules)], REPORT_SCHEMA)
     # The catalog holds one row per rule of a fixed rule table: a bounded broadcast.
-    out = F.broadcast(catalog).join(firings, "rule_name", "left").join(failures, "rule_name", "left")
+    out = F.broadcast(catalog).join(totals, "rule_name", "left")
     return out.select(
         "rule_name",
         "level",

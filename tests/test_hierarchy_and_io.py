@@ -214,3 +214,16 @@ def test_extract_columns_and_padding(spark):
 
     none = E.extract_rows(ruled_records(empty, rule_book(spark, folder("sf0.001"))))
     assert none.count() == 0 and none.columns == E.EXTRACT_COLUMNS
+
+
+def test_json_snapshot_round_trip_and_conformed_schema(spark):
+    from canopy.plans.hierarchy_jobs import conform_schema, sink_json_snapshot
+
+    d = folder("sf0.001")
+    records = E.records_from_flat(E.conform_source(spark.read.parquet(os.path.join(d, "member_coverages.parquet"))), providers=True)
+    back = sink_json_snapshot(spark, d, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/json")
+    assert spark_rows(back) == spark_rows(records.to(E.record_schema(providers=True)))
+    conformed = conform_schema(spark, d)
+    assert conformed.schema.simpleString() == E.record_schema(providers=True).simpleString()
+    first = conformed.first()
+    assert first["members"][0]["coverages"][0]["providers"] is None

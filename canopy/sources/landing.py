@@ -84,15 +84,23 @@ def parse_lines(lines: DataFrame, layout: LandingLayout) -> tuple[DataFrame, Dat
     ``field_count`` only). Blank and header lines are skipped.
     """
     classified = classify_lines(lines, layout)
-    good = classified.where(F.col("kind") == "data").select(
-        "file_name",
-        "line_no",
-        *[_unquote(F.col("__raw")[i]).alias(c) for i, c in enumerate(layout.columns)],
+    good = _emit_when(
+        classified,
+        F.col("kind") == "data",
+        [F.col("file_name"), F.col("line_no"), *[_unquote(F.col("__raw")[i]).alias(c) for i, c in enumerate(layout.columns)]],
     )
-    bad = classified.where(F.col("kind") == "bad").select("file_name", "line_no", "line", "reason", "fields")
+    bad = _emit_when(classified, F.col("kind") == "bad", [F.col(c) for c in ("file_name", "line_no", "line", "reason", "fields")])
     return good, bad
 
 
+def _emit_when(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
+    # A filter on the parse result would be pushed below the projection and
+    # parse every line twice; emitting through a generator parses it once.
+    one = F.when(cond, F.array(F.struct(*cols)))
+    out = df.select(F.posexplode_outer(one).alias("__pos", "__row")).where(F.col("__pos").isNotNull())
+    return out.select("__row.*")
+
+
 def header_report(lines: DataFrame, layout: LandingLayout) -> DataFrame:
     """One row per file: byte-order mark, header check, repeated headers, line endings and line counts."""
     c = classify_lines(lines, layout)

@@ -53,6 +53,14 @@ def write_enrollment_extract(spark: SparkSession, data_dir: str, output_dir: str
     write_delimited(enrollment_extract(spark, data_dir), output_dir)
 
 
+def catalog_extract(spark: SparkSession, database: str) -> DataFrame:
+    """The extract over ``database.member_coverages`` and ``database.rule_book`` in the catalog."""
+    from canopy.sources.catalog import read_catalog_table
+
+    flat = E.conform_source(read_catalog_table(spark, database, "member_coverages"))
+    return E.extract_rows(ruled_records(flat, read_catalog_table(spark, database, "rule_book")))
+
+
 def landing_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(accepted rows with file_name, line_no and 24 text columns; quarantined lines)."""
     return parse_lines(read_table(spark, data_dir, "landing_lines"), LANDING_LAYOUT)

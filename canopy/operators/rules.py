@@ -183,29 +183,28 @@ def stable_pass_bound(rules: Sequence[Rule]) -> int | None:
 
 
 def fuse_rules(rules: Sequence[Rule]) -> list[list[Rule]]:
-    """Split ordered rules into runs that can share one projection.
+    """Split ordered rules into blocks that can share one projection.
 
-    A run holds consecutive rules of one level. A rule joins the run only if
-    every field it uses is untouched by the earlier rules of the run, so
-    evaluating the whole run against the node as it was before the run gives
-    exactly the sequential result; a rule with a guard ends its run, because
-    a failure must stop the rules after it.
+    A block holds consecutive rules, of any levels. A rule joins the block
+    only if every field it uses is untouched by the earlier rules of the
+    block, so evaluating the whole block against the entity as it was before
+    the block gives exactly the sequential result. A rule with a guard ends
+    its block, because a failure must stop the rules after it.
     """
-    runs: list[list[Rule]] = []
+    blocks: list[list[Rule]] = []
     for r in rules:
-        run = runs[-1] if runs else None
+        block = blocks[-1] if blocks else None
         if (
-            run
-            and run[-1].level == r.level
-            and run[-1].require is None
+            block
+            and block[-1].require is None
             and r.uses is not None
-            and all(x.uses is not None for x in run)
-            and not (r.uses & frozenset().union(*[x.writes for x in run]))
+            and all(x.uses is not None for x in block)
+            and not (r.uses & frozenset().union(*[x.writes for x in block]))
         ):
-            run.append(r)
+            block.append(r)
         else:
-            runs.append([r])
-    return runs
+            blocks.append([r])
+    return blocks
 
 
 class RuleEngine:
@@ -292,50 +291,58 @@ class RuleEngine:
     def apply_rule(self, df: DataFrame, rule: Rule, fields: list[list[str]]) -> DataFrame:
         return self.apply_run(df, [rule], fields)
 
-    def apply_run(self, df: DataFrame, run: Sequence[Rule], fields: list[list[str]]) -> DataFrame:
-        """One projection applying a run of same-level rules (see ``fuse_rules``)."""
+    def apply_run(self, df: DataFrame, block: Sequence[Rule], fields: list[list[str]]) -> DataFrame:
+        """One projection applying a block of rules (see ``fuse_rules``).
+
+        Each level's rules rebuild that level's nodes inside one nested
+        ``transform``; levels without rules in the block are passed through.
+        """
         m = self.model
-        target = m.depth(run[0].level)
-        guarded = run[-1] if run[-1].require is not None else None
+        by_depth: dict[int, list[Rule]] = {}
+        for r in block:
+            by_depth.setdefault(m.depth(r.level), []).append(r)
+        deepest = max(by_depth)
+        guarded = block[-1] if block[-1].require is not None else None
+        guard_depth = m.depth(guarded.level) if guarded is not None else None
         ok = F.col(m.error).isNull()
 
-        def logic(scope: Scope, trace: Column):
-            fires, fail = [], None
-            for r in run:
-                fire, f = self._node_logic(r, scope, trace)
-                fires.append(fire)
-                if f is not None:
-                    fail = f
-            return fires, fail
-
-        if target == 0:
-            scope = Scope(m, fields, [None])
-            fires, fail = logic(scope, F.col(m.trace))
-            fires = [ok & f for f in fires]
-            out = {f: c for f, c in zip(fields[0], self._rebuild(run, fires, fields, scope, None, 0))}
-            if fail is not None:
-                fail = ok & fail
-                out[m.error] = F.when(fail, F.lit(guarded.name)).otherwise(F.col(m.error)).alias(m.error)
-                out[m.failures] = F.when(fail, F.lit(1)).otherwise(F.col(m.failures)).alias(m.failures)
-            return df.select(*[out.get(c, F.col(c)) for c in df.columns])
+        def fires_for(depth: int, scope: Scope, trace: Column) -> list[Column]:
+            return [self._node_logic(r, scope, trace)[0] for r in by_depth.get(depth, [])]
+
+        out: dict[str, Column] = {}
+        root_scope = Scope(m, fields, [None])
+        if 0 in by_depth:
+            fires = [ok & f for f in fires_for(0, root_scope, F.col(m.trace))]
+            for f, c in zip(fields[0], self._rebuild(by_depth[0], fires, fields, root_scope, None, 0)):
+                out[f] = c
 
         def rebuild_list(depth: int, nodes: list[Column | None], arr: Column) -> Column:
             # ``arr`` holds the nodes at ``depth``; rebuild each of them.
             def per_node(x: Column) -> Column:
                 sc_nodes = nodes + [x]
-                if depth == target:
-                    scope = Scope(m, fields, sc_nodes)
-                    fires, _ = logic(scope, x[m.trace])
-                    return F.struct(*self._rebuild(run, fires, fields, scope, x, depth))
+                scope = Scope(m, fields, sc_nodes)
+                if depth in by_depth:
+                    cols = self._rebuild(by_depth[depth], fires_for(depth, scope, x[m.trace]), fields, scope, x, depth)
+                else:
+                    cols = [x[f].alias(f) for f in fields[depth]]
+                    children = m.levels[depth][1]
+                    if children is not None:
+                        cols.append(x[children].alias(children))
                 children = m.levels[depth][1]
-                cols = [x[f].alias(f) for f in fields[depth]]
-                cols.append(rebuild_list(depth + 1, sc_nodes, x[children]).alias(children))
+                if depth < deepest and children is not None:
+                    # The last column passes the child list through; rebuild it instead.
+                    cols = cols[:-1] + [rebuild_list(depth + 1, sc_nodes, x[children]).alias(children)]
                 return F.struct(*cols)
 
             return F.transform(arr, per_node)
 
+        root_children = m.levels[0][1]
+        if deepest > 0:
+            new_children = rebuild_list(1, [None], F.col(root_children))
+            out[root_children] = F.when(ok, new_children).otherwise(F.col(root_children)).alias(root_children)
+
         def count_failures(depth: int, nodes: list[Column | None], arr: Column) -> Column:
-            if depth == target:
+            if depth == guard_depth:
                 def failing(x: Column) -> Column:
                     scope = Scope(m, fields, nodes + [x])
                     _, fail = self._node_logic(guarded, scope, x[m.trace])
@@ -345,13 +352,14 @@ class RuleEngine:
             children = m.levels[depth][1]
             return F.aggregate(arr, F.lit(0), lambda acc, x: acc + count_failures(depth + 1, nodes + [x], x[children]))
 
-        root_children = m.levels[0][1]
-        new_children = rebuild_list(1, [None], F.col(root_children))
-        out = {root_children: F.when(ok, new_children).otherwise(F.col(root_children)).alias(root_children)}
         if guarded is None:
             return df.select(*[out.get(c, F.col(c)) for c in df.columns])
-        # The failure count reads the entity as it was before the run, in the same projection.
-        n_fail = F.when(ok, count_failures(1, [None], F.col(root_children))).otherwise(F.lit(0))
+        if guard_depth == 0:
+            _, fail = self._node_logic(guarded, root_scope, F.col(m.trace))
+            n_fail = F.when(ok & fail, F.lit(1)).otherwise(F.lit(0))
+        else:
+            # The failure count reads the entity as it was before the block, in the same projection.
+            n_fail = F.when(ok, count_failures(1, [None], F.col(root_children))).otherwise(F.lit(0))
         staged = df.select(*[out.get(c, F.col(c)) for c in df.columns], n_fail.alias("__fail"))
         failed = F.col("__fail") > 0
         return staged.select(

@@ -57,12 +57,15 @@ class EntityStore:
     def versions(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
-    def latest(self) -> DataFrame:
-        """The newest version of every key, tombstones included."""
+    def latest(self, keys: DataFrame | None = None) -> DataFrame:
+        """The newest version of every key (or of the given keys only), tombstones included."""
+        versions = self.versions()
+        if keys is not None:
+            versions = versions.join(keys, self.keys, "left_semi")
         order = Window.partitionBy(*self.keys).orderBy(
             F.col(STAMP_SENT).desc_nulls_last(), F.col(STAMP_ID).desc_nulls_last()
         )
-        return self.versions().withColumn("__rank", F.row_number().over(order)).where("__rank = 1").drop("__rank")
+        return versions.withColumn("__rank", F.row_number().over(order)).where("__rank = 1").drop("__rank")
 
     def current(self) -> DataFrame:
         """Live entities: the newest version of each key unless it is a tombstone."""
@@ -76,8 +79,11 @@ class EntityStore:
         newer than the stored version are appended, so a late or repeated
         delivery never overrides a newer one.
         """
-        w = winners(feed, spec)
-        stored = self.latest().select(*self.keys, F.col(STAMP_SENT).alias("__s"), F.col(STAMP_ID).alias("__i"))
+        w = winners(feed, spec).checkpoint(eager=True)
+        # Only the versions of keys this batch touches are ranked, so a small
+        # batch does not rank the whole store.
+        touched = self.latest(w.select(*self.keys))
+        stored = touched.select(*self.keys, F.col(STAMP_SENT).alias("__s"), F.col(STAMP_ID).alias("__i"))
         cond = [w[k].eqNullSafe(stored[k]) for k in self.keys]
         fresh = w.join(stored, cond, "left").select(
             *[w[k] for k in self.keys], "win_id", "win_sent", "win_kind", "__s", "__i"

@@ -37,13 +37,8 @@ def is_valid_date(col: Column) -> Column:
 
 def _format_date(d: Column) -> Column:
     # Written by hand: the datetime formatter prefixes years past 9999 with '+'.
-    return F.concat(
-        F.lpad(F.year(d).cast("string"), 4, "0"),
-        F.lit("-"),
-        F.lpad(F.month(d).cast("string"), 2, "0"),
-        F.lit("-"),
-        F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
-    )
+    # At least four year digits, never cut (lpad would cut a five-digit year).
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d-%02d", F.year(d), F.month(d), F.dayofmonth(d)))
 
 
 def add_days(col: Column, days: int) -> Column:

@@ -79,8 +79,19 @@ def _value(row: RuleRow, node: dict, ancestors: list[dict]):
                 return v
         return None
     field, days = arg.split(",")
-    d = parse_date(get(field))
-    return None if d is None else (d + dt.timedelta(days=int(days))).isoformat()
+    return add_days(parse_date(get(field)), int(days))
+
+
+def add_days(d, days: int):
+    """``d`` plus ``days`` written yyyy-MM-dd, with years past 9999 written in full."""
+    if d is None:
+        return None
+    try:
+        return (d + dt.timedelta(days=days)).isoformat()
+    except OverflowError:
+        # The Gregorian calendar repeats every 400 years: shift back, add, shift forward.
+        shifted = dt.date(d.year - 400, d.month, d.day) + dt.timedelta(days=days)
+        return f"{shifted.year + 400:04d}-{shifted.month:02d}-{shifted.day:02d}"
 
 
 def rule_pass(entity: dict, rules: Sequence[RuleRow], model: RuleModel, passes: int = 1) -> dict:

@@ -179,3 +179,72 @@ def test_descendant_rules_run_to_a_fixed_point(spark):
     out = {r["subscriberID"]: r for r in E.apply_rules(records, rules, group=None, passes=None).collect()}
     assert out["S1"]["grpState"] == "HAS_FAM" and out["S1"]["firingPasses"] == 2
     assert out["S2"]["grpState"] is None and out["S2"]["firingPasses"] == 0
+
+
+# Fields the random rule tables draw from: per level, fields they may read and targets they may write.
+READ_FIELDS = {
+    "policy": ["subscriberID", "corporationEntityCode", "memberID", "memberGID", "grpState"],
+    "member": ["relationshipCodeSource", "middleName", "gender", "homeState", "middleInitial", "relationshipCodeTarget", "maritalStatus"],
+    "coverage": ["policyFamilyComponentCode", "coverageEndDateSource", "paidThruDate", "sectionNumberSource",
+                 "coverageCode", "subGroup", "coverageEndDateTarget", "payThruDate", "pendThruDate"],
+}
+TARGET_FIELDS = {
+    "policy": ["memberID", "memberGID", "grpState"],
+    "member": ["middleInitial", "relationshipCodeTarget", "maritalStatus"],
+    "coverage": ["coverageCode", "subGroup", "coverageEndDateTarget", "payThruDate", "pendThruDate"],
+}
+LEVELS = ["policy", "member", "coverage"]
+
+
+def random_rule_table(rng, n):
+    rows = []
+    for i in range(n):
+        level = rng.choice(LEVELS)
+        readable = [f for lv in LEVELS[: LEVELS.index(level) + 1] for f in READ_FIELDS[lv]]
+        cond_field = rng.choice(readable)
+        op = rng.choice(["is_null", "not_null", "equals", "in"])
+        value = {"equals": rng.choice(["A", "SP", "F", "X"]), "in": "A,B,SB,SP,M"}.get(op)
+        target = rng.choice(TARGET_FIELDS[level])
+        set_op = rng.choice(["const", "copy", "join", "first_char", "map", "add_days"])
+        arg = {
+            "const": rng.choice(["X", "9999-12-31", "2020-01-31"]),
+            "copy": rng.choice(readable),
+            "join": ",".join(rng.sample(readable, 2)),
+            "first_char": rng.choice(readable),
+            "map": "A=1,SP=2,F=3",
+            "add_days": rng.choice(["paidThruDate", "payThruDate", "coverageEndDateSource", "coverageEndDateTarget"]) + ",30",
+        }[set_op]
+        if set_op == "add_days" and level != "coverage":
+            set_op, arg = "const", "Y"
+        require = rng.choice(["paidThruDate", "coverageEndDateSource", None, None, None]) if level == "coverage" else None
+        rows.append(RuleRow(f"R{i:02d}", "g", rng.randint(1, 5), level, cond_field, op, value, target, set_op, arg, require, True))
+    return rows
+
+
+def test_random_rule_tables_agree_with_the_python_function(spark):
+    import random
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    records = E.ENGINE.prepare(E.records_from_flat(source_rows(spark, folder))).cache()
+    rng = random.Random(7)
+    for _ in range(6):
+        table = random_rule_table(rng, rng.randint(4, 9))
+        rules = order_rules(compile_rule_table(table, E.RULE_MODEL, records.schema), "g")
+        passes = stable_pass_bound(rules)
+        ordered_rows = sorted(table, key=lambda r: (-r.priority, r.rule_name))
+        by_columns = E.apply_rules(records, rules, "g", passes)
+        by_python = map_entities(records, lambda e, rows=ordered_rows, p=passes: rule_pass(e, rows, E.RULE_MODEL, p), error_field="ruleError")
+        assert spark_rows(by_python) == spark_rows(by_columns.select(*by_python.columns)), [r.rule_name for r in ordered_rows]
+    records.unpersist()
+
+
+def test_date_arithmetic_past_year_9999(spark):
+    from canopy.functions.scalar import add_days
+    from canopy.operators.rule_function import add_days as add_days_py, parse_date
+
+    df = spark.createDataFrame([("9999-12-31",), ("2020-02-29",), ("2000-02-30",), (None,)], "d string")
+    got = [r[0] for r in df.select(add_days(F.col("d"), 31)).collect()]
+    assert got == ["10000-01-31", "2020-03-31", None, None]
+    assert [add_days_py(parse_date(v), 31) for v in ("9999-12-31", "2020-02-29", "2000-02-30", None)] == got

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from canopy.operators.feed import FeedSpec, current_state, delivered_rows, distinct_deliveries, lag_seconds, late_deliveries as find_late, winners
-from canopy.operators.mapping import OutCol
 from canopy.operators.store import STAMP_ID, EntityStore
 from canopy.plans import enrollment as E
 from canopy.plans.extract_jobs import EXTRACT_GROUP, rule_book, ruled_records, source_rows
@@ -101,9 +100,6 @@ def policy_upsert(spark: SparkSession, data_dir: str, store_path: str | None = N
     return stored_policies(store)
 
 
-KEYED_EXTRACT = [OutCol("__sub_id", "policy", "subscriberID"), OutCol("__corp_ent_cd", "policy", "corporationEntityCode")] + E.EXTRACT_LAYOUT
-
-
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract rows only for policies whose winning delivery is FULL (their delivered rows)."""
     rows = delivered_rows(deliveries(spark, data_dir), FEED, SOURCE).select(*SOURCE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators.hierarchy import flatten_level
-from canopy.operators.mapping import OutCol, blank_children
+from canopy.operators.mapping import OutCol, blank_children, conform
 from canopy.plans import enrollment as E
 from canopy.plans.extract_jobs import source_rows
 
@@ -128,7 +128,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     widened as declared, and declared fields the data lacks (the coverages'
     provider lists) added as nulls, inside the nested lists too."""
     records = E.records_from_flat(source_rows(spark, data_dir))
-    return records.to(E.record_schema(providers=True))
+    return conform(records, E.record_schema(providers=True))
 
 
 def sink_json_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -227,3 +227,23 @@ def test_json_snapshot_round_trip_and_conformed_schema(spark):
     assert conformed.schema.simpleString() == E.record_schema(providers=True).simpleString()
     first = conformed.first()
     assert first["members"][0]["coverages"][0]["providers"] is None
+
+
+def test_record_spec_with_constant_defaults(spark):
+    from pyspark.sql.types import IntegerType
+
+    from canopy.operators.hierarchy import Hierarchy, Level, nest
+    from canopy.operators.mapping import Const, LevelRecord, Null, RecordSpec, Trace, map_records
+
+    # A small two-level hierarchy whose leaves start with zero counters.
+    h = Hierarchy((Level("order", ("o",), "lines"), Level("line", ("l", "q"), None)))
+    spec = RecordSpec(
+        (
+            LevelRecord((("orderId", "o"), ("note", Null()), ("trace", Trace())), "lines"),
+            LevelRecord((("lineId", "l"), ("lineRef", "l"), ("qty", "q"), ("retries", Const(0, IntegerType())))),
+        )
+    )
+    df = spark.createDataFrame([("A", "1", "5"), ("A", "2", None), ("B", "1", "7")], "o string, l string, q string")
+    out = {r["orderId"]: r for r in map_records(nest(df, h), h, spec).collect()}
+    assert out["A"]["note"] is None and out["A"]["trace"] == []
+    assert [(x["lineId"], x["lineRef"], x["qty"], x["retries"]) for x in out["A"]["lines"]] == [("1", "1", "5", 0), ("2", "2", None, 0)]

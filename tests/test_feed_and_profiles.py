@@ -207,3 +207,35 @@ def test_store_resumes_instead_of_reseeding(spark):
     assert not store.exists()
     store.seed(spark.createDataFrame([("a", 1)], "k string, v int"))
     assert store.exists()
+
+
+def test_late_deliveries_across_chunks_match_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from canopy.operators.feed import FeedSpec, late_deliveries
+
+    # Made-up deliveries of three entities, one of them with most of the feed.
+    rng = random.Random(3)
+    base = dt.datetime(2026, 7, 1)
+    rows = []
+    for i in range(400):
+        key = "HOT" if i % 3 else rng.choice(["A", "B"])
+        sent = base + dt.timedelta(seconds=rng.randint(0, 20000))
+        received = sent + dt.timedelta(seconds=rng.choice([5, 60, 600, 9000, 30000]))
+        rows.append((1000 + i, sent, received, "FULL", key, "C"))
+    rows.append((5000, base, base + dt.timedelta(seconds=10), "FULL", "A", "C"))
+    rows.append((5001, base, base + dt.timedelta(seconds=5), "FULL", "A", "C"))  # equal sent: never late
+    df = spark.createDataFrame(rows, "delivery_id long, sent_at timestamp, received_at timestamp, change_kind string, sub_id string, corp_ent_cd string")
+    spec = FeedSpec(keys=("sub_id", "corp_ent_cd"))
+
+    want = set()
+    for d in rows:
+        newer = [e for e in rows if e[4] == d[4] and e[1] > d[1] and e[2] < d[2]]
+        if newer:
+            best = max(newer, key=lambda e: (e[1], e[0]))
+            lag = (d[2] - d[1]).total_seconds()
+            want.add((d[0], d[4], best[0], int(lag // 1)))
+    for chunk in (1, 60, 3600, 86400):
+        got = {(r["delivery_id"], r["sub_id"], r["newer_delivery_id"], r["lag_seconds"]) for r in late_deliveries(df, spec, chunk).collect()}
+        assert got == want

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators.feed import FeedSpec, winner_rows, winners
@@ -58,14 +58,21 @@ class EntityStore:
         return self.spark.read.parquet(self.path)
 
     def latest(self, keys: DataFrame | None = None) -> DataFrame:
-        """The newest version of every key (or of the given keys only), tombstones included."""
+        """The newest version of every key (or of the given keys only), tombstones included.
+
+        ``max_by`` on the (sent, id) stamp combines versions map-side before
+        the shuffle, so a key with very many versions does not load one task.
+        A seed version (null stamp) loses to any delivered version.
+        """
         versions = self.versions()
         if keys is not None:
             versions = versions.join(keys, self.keys, "left_semi")
-        order = Window.partitionBy(*self.keys).orderBy(
-            F.col(STAMP_SENT).desc_nulls_last(), F.col(STAMP_ID).desc_nulls_last()
+        others = [c for c in versions.columns if c not in self.keys]
+        stamp = F.struct(
+            F.col(STAMP_SENT).isNotNull().alias("delivered"), F.col(STAMP_SENT).alias("sent"), F.col(STAMP_ID).alias("id")
         )
-        return versions.withColumn("__rank", F.row_number().over(order)).where("__rank = 1").drop("__rank")
+        newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*others), stamp).alias("__v"))
+        return newest.select(*self.keys, *[F.col("__v")[c].alias(c) for c in others])
 
     def current(self) -> DataFrame:
         """Live entities: the newest version of each key unless it is a tombstone."""

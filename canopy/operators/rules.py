@@ -257,36 +257,29 @@ class RuleEngine:
         ok = F.coalesce(rule.require(scope), F.lit(False))
         return active & ok, active & ~ok
 
-    def _rebuild(self, run: Sequence[Rule], fires: Sequence[Column], fields: list[list[str]], scope: Scope, node: Column | None, depth: int) -> list[Column]:
-        """The node's fields after a run of rules, all evaluated on the node as it was."""
+    def _changes(self, run: Sequence[Rule], fires: Sequence[Column], scope: Scope, node: Column | None) -> dict[str, Column]:
+        """New values of the fields a run of rules writes, and of the trace, all
+        evaluated on the node as it was; unchanged fields are not rebuilt."""
         m = self.model
         get = (lambda f: F.col(f)) if node is None else (lambda f: node[f])
         writers: dict[str, list[tuple[Column, Column]]] = {}
         for rule, fire in zip(run, fires):
             for f, fn in rule.set:
                 writers.setdefault(f, []).append((fire, fn(scope)))
-        cols: list[Column] = []
-        for f in fields[depth]:
-            if f in writers:
-                # The last rule that fires wins.
-                expr = None
-                for fire, value in reversed(writers[f]):
-                    expr = F.when(fire, value) if expr is None else expr.when(fire, value)
-                cols.append(expr.otherwise(get(f)).alias(f))
-            elif f == m.trace:
-                trace = get(f)
-                if len(run) == 1:
-                    new = F.when(fires[0], F.array_append(trace, F.lit(run[0].name))).otherwise(trace)
-                else:
-                    fired = F.array_compact(F.array(*[F.when(fire, F.lit(r.name)) for r, fire in zip(run, fires)]))
-                    new = F.concat(trace, fired)
-                cols.append(new.alias(f))
-            else:
-                cols.append(get(f).alias(f))
-        children = m.levels[depth][1]
-        if node is not None and children is not None:
-            cols.append(get(children).alias(children))
-        return cols
+        out: dict[str, Column] = {}
+        for f, options in writers.items():
+            # The last rule that fires wins.
+            expr = None
+            for fire, value in reversed(options):
+                expr = F.when(fire, value) if expr is None else expr.when(fire, value)
+            out[f] = expr.otherwise(get(f))
+        trace = get(m.trace)
+        if len(run) == 1:
+            out[m.trace] = F.when(fires[0], F.array_append(trace, F.lit(run[0].name))).otherwise(trace)
+        else:
+            fired = F.array_compact(F.array(*[F.when(fire, F.lit(r.name)) for r, fire in zip(run, fires)]))
+            out[m.trace] = F.concat(trace, fired)
+        return out
 
     def apply_rule(self, df: DataFrame, rule: Rule, fields: list[list[str]]) -> DataFrame:
         return self.apply_run(df, [rule], fields)
@@ -313,26 +306,23 @@ class RuleEngine:
         root_scope = Scope(m, fields, [None])
         if 0 in by_depth:
             fires = [ok & f for f in fires_for(0, root_scope, F.col(m.trace))]
-            for f, c in zip(fields[0], self._rebuild(by_depth[0], fires, fields, root_scope, None, 0)):
-                out[f] = c
+            for f, c in self._changes(by_depth[0], fires, root_scope, None).items():
+                out[f] = c.alias(f)
 
         def rebuild_list(depth: int, nodes: list[Column | None], arr: Column) -> Column:
             # ``arr`` holds the nodes at ``depth``; rebuild each of them.
             def per_node(x: Column) -> Column:
                 sc_nodes = nodes + [x]
                 scope = Scope(m, fields, sc_nodes)
-                if depth in by_depth:
-                    cols = self._rebuild(by_depth[depth], fires_for(depth, scope, x[m.trace]), fields, scope, x, depth)
-                else:
-                    cols = [x[f].alias(f) for f in fields[depth]]
-                    children = m.levels[depth][1]
-                    if children is not None:
-                        cols.append(x[children].alias(children))
+                changes = self._changes(by_depth[depth], fires_for(depth, scope, x[m.trace]), scope, x) if depth in by_depth else {}
                 children = m.levels[depth][1]
                 if depth < deepest and children is not None:
-                    # The last column passes the child list through; rebuild it instead.
-                    cols = cols[:-1] + [rebuild_list(depth + 1, sc_nodes, x[children]).alias(children)]
-                return F.struct(*cols)
+                    changes[children] = rebuild_list(depth + 1, sc_nodes, x[children])
+                # Only the changed fields are replaced; the others keep their place.
+                node = x
+                for f, c in changes.items():
+                    node = node.withField(f, c)
+                return node
 
             return F.transform(arr, per_node)
 

@@ -283,7 +283,12 @@ def extract_array(records: DataFrame) -> DataFrame:
 
 
 def records_per_delivery(rows: DataFrame, delivery_id: str = "delivery_id") -> DataFrame:
-    """Records of the policies formed by each delivery's rows (the delivery id joins the root key)."""
+    """Records of the policies formed by each delivery's rows.
+
+    The column ``delivery_id`` (any extra key, such as a delivery id or a
+    before/after tag) joins the policy key, so equal policies under different
+    values stay separate entities.
+    """
     by_delivery = Hierarchy((Level("policy", (delivery_id, *POLICY_KEYS), "members"), *HIERARCHY.levels[1:]))
     nested = nest(rows.select(delivery_id, *SOURCE_COLUMNS), by_delivery)
     return map_records(nested, by_delivery, RECORD_SPEC, extra_root=[delivery_id])

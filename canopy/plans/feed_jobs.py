@@ -124,18 +124,23 @@ def extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract rows the feed added and removed, as counted multisets.
 
     Only policies the feed touches can change, and a policy's extract depends
-    on its own rows alone, so both extracts are computed for those policies
-    only; the difference is one signed count per distinct row.
+    on its own rows alone, so only those policies are extracted: their rows
+    before the feed (tagged -1) and after it (tagged +1) are nested together,
+    with the tag as part of the entity key, and run through the rules once.
+    The difference is one signed count per distinct extract row.
     """
+    from canopy.operators.mapping import OutCol
+
     feed = deliveries(spark, data_dir)
     snapshot = source_rows(spark, data_dir)
     touched = feed.select(*E.POLICY_KEYS).distinct()
-    before_rows = snapshot.join(touched, list(E.POLICY_KEYS), "left_semi")
-    after_rows = delivered_rows(feed, FEED, SOURCE).select(*SOURCE)
-    table = rule_book(spark, data_dir)
-    before = E.extract_rows(ruled_records(before_rows, table, EXTRACT_GROUP)).withColumn("__d", F.lit(-1))
-    after = E.extract_rows(ruled_records(after_rows, table, EXTRACT_GROUP)).withColumn("__d", F.lit(1))
-    counted = before.unionByName(after).groupBy(*E.EXTRACT_COLUMNS).agg(F.sum("__d").alias("__d"))
+    before = snapshot.join(touched, list(E.POLICY_KEYS), "left_semi").select(F.lit(-1).alias("__side"), *SOURCE)
+    after = delivered_rows(feed, FEED, SOURCE).select(F.lit(1).alias("__side"), *SOURCE)
+    records = E.records_per_delivery(before.unionByName(after), "__side")
+    rules = E.rules_from_table(rule_book(spark, data_dir), records)
+    ruled = E.apply_rules(records, rules, EXTRACT_GROUP)
+    rows = E.leaf_columns(ruled, [OutCol("__side", "policy", "__side")] + E.EXTRACT_LAYOUT)
+    counted = rows.groupBy(*E.EXTRACT_COLUMNS).agg(F.sum("__side").alias("__d"))
     changed = counted.where(F.col("__d") != 0)
     return changed.select(
         *E.EXTRACT_COLUMNS,

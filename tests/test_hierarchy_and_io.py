@@ -247,3 +247,29 @@ def test_record_spec_with_constant_defaults(spark):
     out = {r["orderId"]: r for r in map_records(nest(df, h), h, spec).collect()}
     assert out["A"]["note"] is None and out["A"]["trace"] == []
     assert [(x["lineId"], x["lineRef"], x["qty"], x["retries"]) for x in out["A"]["lines"]] == [("1", "1", "5", 0), ("2", "2", None, 0)]
+
+
+def test_query_file_runs_against_a_named_database(spark):
+    from canopy.sources.catalog import read_catalog_table, read_sql
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS enroll_t LOCATION '{scratch}/db'")
+    rows = [("S1", "C1"), ("S1", "C1"), ("S2", "C1"), ("S1", "C2")]
+    spark.createDataFrame(rows, "sub_id string, corp_ent_cd string").write.mode("overwrite").saveAsTable("enroll_t.member_coverages")
+    query = os.path.join(scratch, "q.sql")
+    with open(query, "w", encoding="utf-8") as fh:
+        fh.write(
+            "SELECT sub_id, corp_ent_cd,\n\n  count(*) AS coverages -- per policy\n"
+            "FROM $DATABASE.member_coverages\n"
+            "WHERE sub_id IN (SELECT sub_id FROM $DATABASE.member_coverages) AND '$.k' <> ''\n"
+            "GROUP BY sub_id, corp_ent_cd\n"
+        )
+    got = sorted(tuple(r) for r in read_sql(spark, query, "enroll_t").collect())
+    assert got == [("S1", "C1", 2), ("S1", "C2", 1), ("S2", "C1", 1)]
+    assert read_catalog_table(spark, "enroll_t", "member_coverages").count() == 4
+    try:
+        read_sql(spark, query, "enroll_t; DROP TABLE x")
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a malformed database name was accepted")

@@ -111,7 +111,7 @@ def header_report(lines: DataFrame, layout: LandingLayout) -> DataFrame:
         F.coalesce(F.max(F.when(first, F.col("__clean") == F.lit(layout.header))), F.lit(False)).alias("header_ok"),
         as_int(~first & (F.col("kind") == "header")).alias("extra_headers"),
         as_int(F.col("line").endswith("\r")).alias("crlf_lines"),
-        as_int(F.col("kind") == "blank").alias("blank_lines"),
+        as_int(F.regexp_replace(F.col("line"), "\r\\z", "") == F.lit("")).alias("blank_lines"),
         as_int(F.col("kind") == "data").alias("data_lines"),
         as_int(F.col("kind") == "bad").alias("bad_lines"),
     )

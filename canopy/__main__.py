@@ -1,7 +1,7 @@
 """Command line: run an enrollment job and write its outputs.
 
     python -m canopy extract --data DIR --out DIR
-    python -m canopy extract --database NAME --out DIR
+    python -m canopy extract --database NAME --out DIR [--bucketed]
     python -m canopy extract-from-landing --data DIR --out DIR --quarantine DIR
     python -m canopy quarantine --data DIR --valid DIR --quarantine DIR
     python -m canopy incremental --data DIR --out DIR --terminated DIR
@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     src.add_argument("--data", help="folder holding member_coverages and rule_book")
     src.add_argument("--database", help="catalog database holding member_coverages and rule_book")
     ex.add_argument("--out", required=True)
+    ex.add_argument("--bucketed", action="store_true", help="the catalog table is bucketed by the policy key")
     land = sub.add_parser("extract-from-landing", help="the extract from ';'-separated landing lines")
     land.add_argument("--data", required=True)
     land.add_argument("--out", required=True)
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"canopy-{args.job}").getOrCreate()
     if args.job == "extract":
         if args.database:
-            write_delimited(extract_jobs.catalog_extract(spark, args.database), args.out)
+            write_delimited(extract_jobs.catalog_extract(spark, args.database, args.bucketed), args.out)
         else:
             extract_jobs.write_enrollment_extract(spark, args.data, args.out)
     elif args.job == "extract-from-landing":

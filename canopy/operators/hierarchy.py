@@ -53,12 +53,17 @@ class Hierarchy:
         return self.columns_through(len(self.levels) - 1)
 
 
-def nest(df: DataFrame, hierarchy: Hierarchy, depth: int | None = None, sort: bool = True) -> DataFrame:
+def nest(df: DataFrame, hierarchy: Hierarchy, depth: int | None = None, sort: bool = True, shuffle: bool = True) -> DataFrame:
     """Nest flat rows up to ``depth`` levels (default: the whole hierarchy).
 
     ``depth=1`` returns one row per element of level 1 holding the list of its
     level-2 rows (for example one row per member with its coverages). Null keys
     group together; values compare byte-exact.
+
+    With ``shuffle=False`` no repartition is requested: for a source table
+    bucketed by the root columns (see ``write_bucketed``) Spark's planner sees
+    that the scan is already hash-partitioned on a subset of every grouping
+    key and nests without any exchange.
     """
     levels = hierarchy.levels
     last = len(levels) - 1
@@ -66,7 +71,9 @@ def nest(df: DataFrame, hierarchy: Hierarchy, depth: int | None = None, sort: bo
     if not 0 <= top < last:
         raise ValueError(f"depth must lie in 1..{last}")
     needed = hierarchy.all_columns()
-    cur = df.select(*needed).repartition(*[F.col(c) for c in hierarchy.root.columns])
+    cur = df.select(*needed)
+    if shuffle:
+        cur = cur.repartition(*[F.col(c) for c in hierarchy.root.columns])
     # Build from the leaves up: each step groups on the columns of all
     # levels above and collects one struct per element of the level below.
     for i in range(last, top, -1):
@@ -79,6 +86,17 @@ def nest(df: DataFrame, hierarchy: Hierarchy, depth: int | None = None, sort: bo
     return cur
 
 
+def write_bucketed(df: DataFrame, hierarchy: Hierarchy, table: str, buckets: int) -> None:
+    """Store flat rows as a catalog table bucketed (and sorted) by the root columns.
+
+    Written once, it lets every later nesting of the table run without a
+    shuffle (``nest(..., shuffle=False)``): the rows of one root entity are
+    already in one bucket.
+    """
+    keys = list(hierarchy.root.columns)
+    df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
+
+
 def _explode(df: DataFrame, array_col: Column, alias: str, keep: list[Column], outer: bool) -> DataFrame:
     # posexplode_outer plus a filter on the position returns the rows of
     # explode() without letting the optimizer infer and push a

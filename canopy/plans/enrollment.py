@@ -200,9 +200,10 @@ def conform_source(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(lower[c]).cast(StringType()).alias(c) for c in SOURCE_COLUMNS])
 
 
-def nest_policies(flat: DataFrame) -> DataFrame:
-    """Nest flat enrollment rows into policies > members > coverages (one shuffle)."""
-    return nest(flat, HIERARCHY)
+def nest_policies(flat: DataFrame, shuffle: bool = True) -> DataFrame:
+    """Nest flat enrollment rows into policies > members > coverages (one shuffle,
+    none when the rows come from a table bucketed by the policy key)."""
+    return nest(flat, HIERARCHY, shuffle=shuffle)
 
 
 def nest_members(flat: DataFrame) -> DataFrame:
@@ -236,9 +237,9 @@ def to_records(nested: DataFrame, providers: bool = False) -> DataFrame:
     return records
 
 
-def records_from_flat(flat: DataFrame, providers: bool = False) -> DataFrame:
+def records_from_flat(flat: DataFrame, providers: bool = False, shuffle: bool = True) -> DataFrame:
     """Nest flat rows and map them onto records."""
-    return to_records(nest_policies(flat), providers=providers)
+    return to_records(nest_policies(flat, shuffle=shuffle), providers=providers)
 
 
 def rules_from_table(rule_book: DataFrame, records: DataFrame) -> list[Rule]:

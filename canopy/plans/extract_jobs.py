@@ -53,12 +53,18 @@ def write_enrollment_extract(spark: SparkSession, data_dir: str, output_dir: str
     write_delimited(enrollment_extract(spark, data_dir), output_dir)
 
 
-def catalog_extract(spark: SparkSession, database: str) -> DataFrame:
-    """The extract over ``database.member_coverages`` and ``database.rule_book`` in the catalog."""
+def catalog_extract(spark: SparkSession, database: str, bucketed: bool = False) -> DataFrame:
+    """The extract over ``database.member_coverages`` and ``database.rule_book`` in the catalog.
+
+    ``bucketed``: the table is stored bucketed by the policy key (see
+    ``canopy.operators.hierarchy.write_bucketed``), so nesting needs no shuffle.
+    """
     from canopy.sources.catalog import read_catalog_table
 
     flat = E.conform_source(read_catalog_table(spark, database, "member_coverages"))
-    return E.extract_rows(ruled_records(flat, read_catalog_table(spark, database, "rule_book")))
+    records = E.records_from_flat(flat, shuffle=not bucketed)
+    rules = E.rules_from_table(read_catalog_table(spark, database, "rule_book"), records)
+    return E.extract_rows(E.apply_rules(records, rules, EXTRACT_GROUP))
 
 
 def landing_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -273,3 +273,17 @@ def test_query_file_runs_against_a_named_database(spark):
         pass
     else:
         raise AssertionError("a malformed database name was accepted")
+
+
+def test_bucketed_source_nests_without_a_shuffle(spark):
+    from canopy.operators.hierarchy import write_bucketed
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bucketed_t LOCATION '{scratch}/db'")
+    flat = E.conform_source(spark.read.parquet(os.path.join(folder("sf0.001"), "member_coverages.parquet")))
+    write_bucketed(flat, E.HIERARCHY, "bucketed_t.member_coverages", 8)
+    stored = spark.table("bucketed_t.member_coverages")
+    nested = E.nest_policies(stored, shuffle=False)
+    plan = nested._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert spark_rows(nested) == spark_rows(E.nest_policies(flat))

@@ -239,3 +239,18 @@ def test_late_deliveries_across_chunks_match_brute_force(spark):
     for chunk in (1, 60, 3600, 86400):
         got = {(r["delivery_id"], r["sub_id"], r["newer_delivery_id"], r["lag_seconds"]) for r in late_deliveries(df, spec, chunk).collect()}
         assert got == want
+
+
+def test_streams_ignore_copies_arriving_in_later_batches(spark):
+    d = folder("sf0.001")
+    feed = feed_jobs.deliveries(spark, d)
+    src = scratch() + "/feed"
+    # The whole feed, then a second file re-sending a third of the deliveries (made up for the test).
+    feed.coalesce(1).write.parquet(f"{src}/p000")
+    feed.where(F.col("delivery_id") % 3 == 0).coalesce(1).write.parquet(f"{src}/p001")
+    live = partial_feed(src, 2)
+    upsert = spark_rows(streaming_jobs.streaming_policy_upsert(spark, d, root=scratch(), feed=live, files_per_batch=1))
+    assert upsert == spark_rows(feed_jobs.policy_upsert(spark, d, scratch() + "/s"))
+    counts = spark_rows(streaming_jobs.streaming_rule_counts(spark, d, root=scratch(), feed=live, files_per_batch=1))
+    once = spark_rows(streaming_jobs.streaming_rule_counts(spark, d, root=scratch(), feed=f"{src}/p000"))
+    assert counts == once

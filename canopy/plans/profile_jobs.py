@@ -20,7 +20,7 @@ from canopy.session import read_table
 
 ADDRESS = list(E.ADDRESS_COLUMNS)
 POLICY = list(E.POLICY_KEYS)
-# The n-th policy the original job narrowed down to when hunting a malformed record.
+# Position (in key order) of the policy inspected when narrowing down a malformed record.
 NARROW_DOWN_N = 2732
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240101

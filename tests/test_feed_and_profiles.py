@@ -254,3 +254,28 @@ def test_streams_ignore_copies_arriving_in_later_batches(spark):
     counts = spark_rows(streaming_jobs.streaming_rule_counts(spark, d, root=scratch(), feed=live, files_per_batch=1))
     once = spark_rows(streaming_jobs.streaming_rule_counts(spark, d, root=scratch(), feed=f"{src}/p000"))
     assert counts == once
+
+
+def test_side_outputs_are_written(spark):
+    from canopy.sinks import read_delimited_back
+
+    d = folder("sf0.01")
+    out = scratch()
+    extract_jobs.write_quarantine_rows(spark, d, out + "/valid", out + "/bad")
+    valid = spark.read.parquet(out + "/valid")
+    bad = spark.read.parquet(out + "/bad")
+    flat = extract_jobs.source_rows(spark, d)
+    assert valid.count() + bad.count() == flat.count()
+    assert bad.where(F.size("reasons") == 0).count() == 0 and valid.columns == flat.columns
+
+    extract_jobs.write_enrollment_extract_from_landing(spark, d, out + "/landing", out + "/lines")
+    _, rejected = extract_jobs.landing_rows(spark, d)
+    assert spark_rows(spark.read.parquet(out + "/lines")) == spark_rows(rejected)
+    good, _ = extract_jobs.landing_rows(spark, d)
+    assert read_delimited_back(spark, out + "/landing", E.EXTRACT_SCHEMA).count() == good.count()
+
+    feed_jobs.write_incremental_extract(spark, d, out + "/changed", out + "/ended")
+    ended = spark.read.parquet(out + "/ended")
+    winners = feed_jobs.winners(feed_jobs.deliveries(spark, d), feed_jobs.FEED)
+    assert ended.count() == winners.where(F.col("win_kind") == "TERM").count()
+    assert read_delimited_back(spark, out + "/changed", E.EXTRACT_SCHEMA).count() == feed_jobs.incremental_extract(spark, d).count()

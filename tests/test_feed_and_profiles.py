@@ -279,3 +279,20 @@ def test_side_outputs_are_written(spark):
     winners = feed_jobs.winners(feed_jobs.deliveries(spark, d), feed_jobs.FEED)
     assert ended.count() == winners.where(F.col("win_kind") == "TERM").count()
     assert read_delimited_back(spark, out + "/changed", E.EXTRACT_SCHEMA).count() == feed_jobs.incremental_extract(spark, d).count()
+
+
+def test_rule_count_state_compacts_without_changing_totals(spark):
+    from canopy.streaming.feed import RuleCountStore
+
+    d = folder("sf0.001")
+    src = split_feed(spark, d, 3)
+    root = scratch()
+    live = partial_feed(src, 2)
+    streaming_jobs.streaming_rule_counts(spark, d, root=root, feed=live, files_per_batch=1)
+    store = RuleCountStore(spark, f"{root}/state")
+    before = spark_rows(store.totals())
+    store.compact()
+    assert spark_rows(store.totals()) == before
+    grow(src, live, 3)
+    resumed = spark_rows(streaming_jobs.streaming_rule_counts(spark, d, root=root, feed=live, files_per_batch=1))
+    assert resumed == spark_rows(streaming_jobs.streaming_rule_counts(spark, d, root=scratch(), feed=src + "/*/*.parquet"))

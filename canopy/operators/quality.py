@@ -67,14 +67,16 @@ def rows_of_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> Data
 def distinct_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct rows of ``left`` equal to no row of ``right`` (nulls equal, byte-exact).
 
-    Both sides are de-duplicated first, so heavily repeated rows collapse in
-    the map-side partial aggregation before the anti join shuffles them.
+    Both sides are tagged and grouped on all columns in one aggregation:
+    repeated rows collapse in the map-side partial aggregation, and a single
+    shuffle replaces two de-duplications and a join.
     """
     cols = left.columns
-    l = left.dropDuplicates()
-    r = right.select(*cols).dropDuplicates()
-    cond = [l[c].eqNullSafe(r[c]) for c in cols]
-    return l.join(r, cond, "left_anti")
+    tagged = left.select(*cols, F.lit(True).alias("__l"), F.lit(False).alias("__r")).unionByName(
+        right.select(*cols, F.lit(False).alias("__l"), F.lit(True).alias("__r"))
+    )
+    grouped = tagged.groupBy(*cols).agg(F.max("__l").alias("__l"), F.max("__r").alias("__r"))
+    return grouped.where(F.col("__l") & ~F.col("__r")).select(*cols)
 
 
 def sample_keys(df: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> DataFrame:

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from canopy.session import work_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Keep the state on disk, and let files grow with it: set aside in advance, they take megabytes for each partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -46,12 +49,14 @@ def remember(spark: SparkSession, folder: str) -> DataFrame:
     def keep(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/seen/batch={batch}")  # its own folder: a repeated batch replaces itself
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         seen.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/state").foreachBatch(keep).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     newest = F.max_by(F.struct("keep_id", "keep_place", "copies"), "batch").alias("last")
     return spark.read.schema("digest string, keep_id long, keep_place long, copies long, batch int").parquet(f"{folder}/seen").groupBy("digest").agg(newest).select("digest", "last.*")
 

@@ -10,6 +10,8 @@ once, the whole texts are compared before rows count as copies.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,13 @@ def normalised(text: Column) -> Column:
 
 
 def land(docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text", digest: Column | None = None) -> None:
-    """Append documents to the landed table: all their columns as ``row``, ``id``, ``digest``, and ``place``, the row's own number.
+    """Append documents to the landed table: all their columns as ``row``, ``id``, ``digest``, and ``place``, which names the landing and the row in it.
 
     ``digest`` is over the normalised text; SHA-256 unless given.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("id"), (F.sha2(normalised(F.col(text_column)), 256) if digest is None else digest).alias("digest"))
-    rows.withColumn("place", F.monotonically_increasing_id()).write.mode("append").parquet(f"{folder}/landed")
+    place = F.concat_ws("-", F.lit(uuid.uuid4().hex[:8]), F.monotonically_increasing_id())
+    rows.withColumn("place", place).write.mode("append").parquet(f"{folder}/landed")
 
 
 def remember(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +61,7 @@ def remember(spark: SparkSession, folder: str) -> DataFrame:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     newest = F.max_by(F.struct("keep_id", "keep_place", "copies"), "batch").alias("last")
-    return spark.read.schema("digest string, keep_id long, keep_place long, copies long, batch int").parquet(f"{folder}/seen").groupBy("digest").agg(newest).select("digest", "last.*")
+    return spark.read.schema("digest string, keep_id long, keep_place string, copies long, batch int").parquet(f"{folder}/seen").groupBy("digest").agg(newest).select("digest", "last.*")
 
 
 def duplicates(spark: SparkSession, folder: str, text_column: str = "text") -> DataFrame:

@@ -98,8 +98,9 @@ def at_anchors(nodes: DataFrame) -> DataFrame:
 def joined(home: np.ndarray, bits: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that hold together what the close pairs at one anchor connect: one less than the members of each connected set."""
     group = np.arange(len(bits))
+    unsigned = bits.view(np.uint64)  # of signed numbers, bitwise_count takes the absolute value
     for i in np.flatnonzero(home):
-        near = group[np.bitwise_count(bits ^ bits[i]) <= distance]
+        near = group[np.bitwise_count(unsigned ^ unsigned[i]) <= distance]
         if len(near) > 1 and (near != near[0]).any():
             found = np.unique(near)
             group[np.isin(group, found)] = found[0]

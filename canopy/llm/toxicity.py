@@ -38,11 +38,14 @@ DISGUISES = str.maketrans("013457@$!*", "oieastasi*")
 #: Documents of each label that the model is fitted on, at most.
 SAMPLE = 4000
 
+#: Documents of each label that the trees and their calibration need each, at least.
+LEAST = 5
+
 #: Letters of the stems that are learned, how many documents must have one, how many times as frequent
 #: it must be in toxic texts, and how many stems are kept at most.
 STEM, STEM_DOCS, STEM_RATIO, STEMS = 4, 4, 4, 2000
 
-FEATURES = ("insults", "stem_weight", "strong_stems", "near_you", "disguised", "capitals", "punctuation", "any_insult", "words")
+FEATURES = ("insults", "stem_weight", "strong_stems", "near_you", "disguised", "capitals", "punctuation", "any_insult")
 
 WORD = regex.compile(r"[\p{L}\p{N}@$!*]+")
 
@@ -73,7 +76,7 @@ def describe(text: str | None, stems: dict[str, float]) -> tuple[float, ...]:
     n, length = max(1, len(words)), max(1, len(text))
     capitals = sum(map(str.isupper, text)) if not text.islower() else 0
     marks = sum(map(text.count, "!?*#$%&@"))
-    return insults / n, weight / n, strongest / n, near / n, disguised / n, capitals / length, marks / length, float(insults), float(len(words))
+    return insults / n, weight / n, strongest / n, near / n, disguised / n, capitals / length, marks / length, float(insults)
 
 
 def features_of(text: Column, stems: dict[str, float]) -> Column:
@@ -113,8 +116,8 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, key: s
     ``usable`` is a condition on the columns of ``labels``. The sample is split:
     half for the stems, a quarter each for the trees and for their calibration.
     The returned function takes a DataFrame with a text column ``text`` and the
-    name of the new column: a probability from 0 to 1. If a part of the sample
-    lacks a label, a text with a known insult scores 1, any other 0.
+    name of the new column: a probability from 0 to 1. If there are fewer
+    than ``LEAST`` of a label to learn from, a text with a known insult scores 1, any other 0.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "toxicity")
@@ -128,8 +131,8 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, key: s
         return VectorAssembler(inputCols=[f"_{f}" for f in FEATURES], outputCol="_vector").transform(made).drop(*(f"_{f}" for f in FEATURES))
 
     train = described(sample.where("part >= 2"), "text").select("part", "label", "weight", "_vector").coalesce(2).cache()
-    kinds = {(r["part"], r["label"]) for r in train.select("part", "label").distinct().collect()}
-    if len(kinds) < 4:
+    kinds = [r["count"] for r in train.groupBy("part", "label").count().collect()]
+    if len(kinds) < 4 or min(kinds) < LEAST:
         return lambda rows, name: described(rows, "text").withColumn(name, F.when(vector_to_array("_vector")[FEATURES.index("any_insult")] > 0, 1.0).otherwise(0.0)).drop("_vector")
     trees = GBTClassifier(featuresCol="_vector", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(train.where("part = 2"))
 

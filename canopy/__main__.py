@@ -1,11 +1,12 @@
 """Command line: run an enrollment job and write its outputs.
 
     python -m canopy extract --data DIR --out DIR
-    python -m canopy extract --database NAME --out DIR [--bucketed]
+    python -m canopy extract --database NAME --out DIR [--bucketed | --query FILE]
+    python -m canopy extract --data DIR --csv DIR --out DIR
     python -m canopy extract-from-landing --data DIR --out DIR --quarantine DIR
     python -m canopy quarantine --data DIR --valid DIR --quarantine DIR
     python -m canopy incremental --data DIR --out DIR --terminated DIR
-    python -m canopy reconcile --data DIR
+    python -m canopy reconcile --data DIR --unmatched DIR
 
 Every output folder is replaced, so a rerun after a stop never appends.
 """
@@ -25,6 +26,8 @@ def main(argv: list[str] | None = None) -> int:
     src.add_argument("--database", help="catalog database holding member_coverages and rule_book")
     ex.add_argument("--out", required=True)
     ex.add_argument("--bucketed", action="store_true", help="the catalog table is bucketed by the policy key")
+    ex.add_argument("--query", help="query file run against the database; $DATABASE in it stands for the name")
+    ex.add_argument("--csv", help="folder of ';'-separated enrollment files, read instead of member_coverages")
     land = sub.add_parser("extract-from-landing", help="the extract from ';'-separated landing lines")
     land.add_argument("--data", required=True)
     land.add_argument("--out", required=True)
@@ -39,7 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     inc.add_argument("--terminated", required=True)
     rec = sub.add_parser("reconcile", help="fail unless the extract holds one row per input row of every policy")
     rec.add_argument("--data", required=True)
+    rec.add_argument("--unmatched", required=True, help="folder for the policies that don't match")
     args = parser.parse_args(argv)
+    if args.job == "extract" and (args.query and not args.database or args.csv and not args.data):
+        parser.error("--query needs --database, and --csv needs --data")
 
     from pyspark.sql import SparkSession
 
@@ -48,7 +54,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"canopy-{args.job}").getOrCreate()
     if args.job == "extract":
-        if args.database:
+        if args.query:
+            extract_jobs.write_query_extract(spark, args.database, args.query, args.out)
+        elif args.csv:
+            extract_jobs.write_csv_extract(spark, args.csv, args.data, args.out)
+        elif args.database:
             write_delimited(extract_jobs.catalog_extract(spark, args.database, args.bucketed), args.out)
         else:
             extract_jobs.write_enrollment_extract(spark, args.data, args.out)
@@ -59,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "incremental":
         feed_jobs.write_incremental_extract(spark, args.data, args.out, args.terminated)
     else:
-        extract_jobs.assert_reconciled(extract_jobs.extract_reconciliation(spark, args.data))
+        extract_jobs.assert_reconciled(extract_jobs.extract_reconciliation(spark, args.data), args.unmatched)
     return 0
 
 

@@ -48,11 +48,12 @@ def map_entities(
         part = TaskContext.get().partitionId() if with_index else None
         for batch in batches:
             out = []
-            for entity in batch.to_pylist():
+            for i, entity in enumerate(batch.to_pylist()):
                 try:
-                    result = fn(dict(entity), part) if with_index else fn(dict(entity))
+                    result = fn(entity, part) if with_index else fn(entity)
                 except Exception as exc:
-                    result = dict(entity)
+                    # Read again: the function may have changed nested parts before it failed.
+                    result = batch.slice(i, 1).to_pylist()[0]
                     result[error_field] = type(exc).__name__
                 if with_index:
                     result[index_field] = part

@@ -15,11 +15,11 @@ from typing import Sequence
 
 from canopy.operators.rules import COND_OPS, SET_OPS, RuleModel, RuleRow
 
-_DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 def parse_date(value):
-    if value is None or not _DATE.match(value):
+    if value is None or not _DATE.fullmatch(value):
         return None
     try:
         return dt.date(int(value[:4]), int(value[5:7]), int(value[8:10]))

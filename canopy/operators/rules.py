@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from canopy.functions.scalar import add_days, first_char, is_valid_date, join_fields
+from canopy.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -152,34 +153,27 @@ def order_rules(rules: Iterable[Rule], group: str | None = None) -> list[Rule]:
 
 
 def stable_pass_bound(rules: Sequence[Rule]) -> int | None:
-    """Passes after which no further pass can fire, or None when it cannot be proven.
+    """Passes after which no further pass can fire, or None when it must be measured.
 
     A rule can newly fire in a later pass only if a rule that runs after it
-    wrote a field its condition reads. Such chains run down the hierarchy and
-    use each rule at most once, so the number of firing passes is at most
-    one plus the largest number of backward steps along a simple path of the
-    write-read graph.
+    wrote a field its condition reads. If such dependencies form no cycle, the
+    number of firing passes is at most one plus the largest number of backward
+    steps along a path of the write-read graph. A rule's dependency on itself
+    does not count, since it fires at most once on a node.
     """
-    if any(r.reads is None for r in rules) or len(rules) > 24:
+    if any(r.reads is None for r in rules):
         return None
-    n = len(rules)
-    edges: list[list[tuple[int, int]]] = [[] for _ in range(n)]
-    for i, w in enumerate(rules):
-        for j, r in enumerate(rules):
-            if i != j and w.writes & r.reads:
-                edges[i].append((j, 1 if i >= j else 0))
-    best = 0
-
-    def dfs(u: int, seen: int, acc: int) -> None:
-        nonlocal best
-        best = max(best, acc)
-        for v, w in edges[u]:
-            if not seen & (1 << v):
-                dfs(v, seen | (1 << v), acc + w)
-
-    for s in range(n):
-        dfs(s, 1 << s, 0)
-    return best + 1
+    after = [{j for j, r in enumerate(rules) if i != j and w.writes & r.reads} for i, w in enumerate(rules)]
+    waiting = [sum(j in nexts for nexts in after) for j in range(len(rules))]
+    ready = [i for i, n in enumerate(waiting) if not n]
+    steps = [0] * len(rules)
+    for i in ready:  # grows while rules become free of unvisited writers
+        for j in after[i]:
+            steps[j] = max(steps[j], steps[i] + (i > j))
+            waiting[j] -= 1
+            if not waiting[j]:
+                ready.append(j)
+    return max(steps, default=0) + 1 if len(ready) == len(rules) else None
 
 
 def fuse_rules(rules: Sequence[Rule]) -> list[list[Rule]]:
@@ -415,14 +409,14 @@ class RuleEngine:
         # No static bound: run a pass, keep the result in the shared checkpoint
         # folder (cutting the lineage), and stop after the first pass that
         # fires nothing anywhere. Rules fire at most once per node, so this ends.
-        m = self.model
-        cur = df
+        checkpoint_root(df.sparkSession)
+        cur, before = df, 0
         while True:
-            before = cur.select(F.sum(m.passes)).first()[0] or 0
             cur = self.run_pass(cur, rules).checkpoint(eager=True)
-            after = cur.select(F.sum(m.passes)).first()[0] or 0
+            after = cur.select(F.sum(self.model.passes)).first()[0] or 0
             if after == before:
                 return cur
+            before = after
 
 
 # ---------------------------------------------------------------------------

@@ -1,129 +1,173 @@
 """A stored table of nested entities kept current from a change feed.
 
 Plain Parquet has no in-place MERGE, so the store is log-structured: every
-merge appends one version row per entity it changes, stamped with the
-winning delivery's (sent time, id), and readers keep, per key, the version
-with the greatest stamp. A terminated entity gets a tombstone version.
-
-This makes merging order-independent and idempotent: replaying a delivery,
-merging batches in another order or retrying a micro-batch after a crash all
-end in the same current table, because the greatest stamp wins no matter
-how often or when a version was appended. ``compact`` rewrites the table to
-its current versions.
+merge appends one version row per entity it changes, stamped with the winning
+delivery's (sent time, id) and its number of rows, and readers keep, per key,
+the version with the greatest stamp. A terminated entity gets a tombstone.
+
+A delivery may arrive in parts. The rows of winning deliveries are therefore
+kept beside the versions; when more rows of the stored winner come in, the
+entity is built again from all of them. Merging is order-independent and
+idempotent: replaying a delivery, merging batches in another order or retrying
+a micro-batch after a crash all end in the same current table.
+
+Everything is stored by hash bucket of the key, so a merge opens only the
+buckets that its batch touches. ``compact`` writes a new generation of the
+store, which counts only once it is complete.
 """
 
 from __future__ import annotations
 
 from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from canopy.operators.feed import FeedSpec, winner_rows, winners
+from canopy.session import checkpoint_root, path_exists
 
 STAMP_SENT = "win_sent"
 STAMP_ID = "win_id"
+STAMP_ROWS = "win_rows"
 DELETED = "deleted"
+BUCKET = "key_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def newest_generation(spark: SparkSession, path: str, last_part: str) -> int:
+    """Number of the newest complete generation below ``path``, -1 without one; ``last_part`` is written last."""
+    n = 0
+    while path_exists(spark, f"{path}/{n:06d}/{last_part}/_SUCCESS"):
+        n += 1
+    return n - 1
 
 
 class EntityStore:
     """Nested entities keyed by ``keys``, stored as Parquet at ``path`` (a shared folder)."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
+        checkpoint_root(spark)
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.buckets = buckets
+
+    def _folder(self, generation: int | None = None) -> str:
+        n = newest_generation(self.spark, self.path, "entities") if generation is None else generation
+        return f"{self.path}/{n:06d}"
+
+    def _write(self, entities: DataFrame, folder: str, mode: str) -> None:
+        entities.repartition(BUCKET).write.mode(mode).partitionBy(BUCKET).parquet(f"{folder}/entities")
 
     def seed(self, entities: DataFrame) -> None:
         """Replace the store with ``entities`` (keys plus payload), none of them from the feed."""
-        (
-            entities.withColumn(STAMP_SENT, F.lit(None).cast("timestamp"))
-            .withColumn(STAMP_ID, F.lit(None).cast("long"))
-            .withColumn(DELETED, F.lit(False))
-            .write.mode("overwrite")
-            .parquet(self.path)
+        seeded = entities.select(
+            "*",
+            F.lit(None).cast("timestamp").alias(STAMP_SENT),
+            F.lit(None).cast("long").alias(STAMP_ID),
+            F.lit(0).cast("long").alias(STAMP_ROWS),
+            F.lit(False).alias(DELETED),
+            bucket_of(self.keys, self.buckets).alias(BUCKET),
         )
+        folder = self._folder(newest_generation(self.spark, self.path, "entities") + 1)
+        seeded.limit(0).write.mode("overwrite").parquet(f"{folder}/schema")
+        self._write(seeded, folder, "overwrite")
 
     def exists(self) -> bool:
         """Whether the store has been seeded (so a restarted job resumes instead of re-seeding)."""
-        from pyspark.errors import AnalysisException
+        return newest_generation(self.spark, self.path, "entities") >= 0
 
-        try:
-            self.spark.read.parquet(self.path).schema
-        except AnalysisException:
-            return False
-        return True
+    def versions(self, buckets: list[int] | None = None) -> DataFrame:
+        folder = self._folder()
+        stored = self.spark.read.schema(self.spark.read.parquet(f"{folder}/schema").schema).parquet(f"{folder}/entities")
+        return stored if buckets is None else stored.where(F.col(BUCKET).isin(buckets))
 
-    def versions(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def latest(self) -> DataFrame:
+        """The newest version of every key, tombstones included.
 
-    def latest(self, keys: DataFrame | None = None) -> DataFrame:
-        """The newest version of every key (or of the given keys only), tombstones included.
-
-        ``max_by`` on the (sent, id) stamp combines versions map-side before
-        the shuffle, so a key with very many versions does not load one task.
-        A seed version (null stamp) loses to any delivered version.
+        ``max_by`` on the stamp combines versions map-side before the shuffle,
+        so a key with very many versions does not load one task. A seed version
+        (null stamp) loses to any delivered version.
         """
         versions = self.versions()
-        if keys is not None:
-            versions = versions.join(keys, self.keys, "left_semi")
         others = [c for c in versions.columns if c not in self.keys]
-        stamp = F.struct(
-            F.col(STAMP_SENT).isNotNull().alias("delivered"), F.col(STAMP_SENT).alias("sent"), F.col(STAMP_ID).alias("id")
-        )
-        newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*others), stamp).alias("__v"))
+        newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*others), self._stamp()).alias("__v"))
         return newest.select(*self.keys, *[F.col("__v")[c].alias(c) for c in others])
 
+    @staticmethod
+    def _stamp() -> Column:
+        return F.struct(F.col(STAMP_SENT).isNotNull().alias("delivered"), F.col(STAMP_SENT).alias("sent"), F.col(STAMP_ID).alias("id"), F.col(STAMP_ROWS).alias("rows"))
+
     def current(self) -> DataFrame:
         """Live entities: the newest version of each key unless it is a tombstone."""
-        return self.latest().where(~F.col(DELETED)).drop(DELETED)
+        return self.latest().where(~F.col(DELETED)).drop(DELETED, BUCKET, STAMP_ROWS)
 
     def merge(self, feed: DataFrame, spec: FeedSpec, build: Callable[[DataFrame], DataFrame]) -> None:
         """Merge one batch of the feed: insert, replace and delete entities by key.
 
         ``build`` turns the distinct rows of winning FULL deliveries into
-        entities: keys plus payload, one row per key. Only winners
-        newer than the stored version are appended, so a late or repeated
-        delivery never overrides a newer one.
+        entities: keys plus payload, one row per key. A delivery older than the
+        stored winner changes nothing; more rows of that winner are added to it.
         """
-        w = winners(feed, spec).checkpoint(eager=True)
-        # Only the versions of keys this batch touches are ranked, so a small
-        # batch does not rank the whole store.
-        touched = self.latest(w.select(*self.keys))
-        stored = touched.select(*self.keys, F.col(STAMP_SENT).alias("__s"), F.col(STAMP_ID).alias("__i"))
-        cond = [w[k].eqNullSafe(stored[k]) for k in self.keys]
-        fresh = w.join(stored, cond, "left").select(
-            *[w[k] for k in self.keys], "win_id", "win_sent", "win_kind", "__s", "__i"
-        )
-        newer = fresh.where(
-            F.col("__s").isNull() & F.col("__i").isNull()
-            | (F.struct(F.col("win_sent"), F.col("win_id")) > F.struct(F.col("__s"), F.col("__i")))
-        ).select(*self.keys, "win_id", "win_sent", "win_kind")
-        newer = newer.checkpoint(eager=True)
-
-        full = newer.where(F.col("win_kind") == spec.full)
-        rows = winner_rows(feed, spec, full).dropDuplicates()
-        built = build(rows)
+        feed = feed.persist()
+        try:
+            self._merge(feed, spec, build)
+        finally:
+            feed.unpersist()
+
+    def _merge(self, feed: DataFrame, spec: FeedSpec, build: Callable[[DataFrame], DataFrame]) -> None:
+        best = winners(feed, spec).withColumn(BUCKET, bucket_of(self.keys, self.buckets)).checkpoint(eager=True)
+        touched = sorted(r[0] for r in best.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        folder = self._folder()
+        # Only keys and stamps are read to compare, not the nested entities.
+        stored = self.versions(touched).groupBy(*self.keys).agg(F.max(self._stamp()).alias("stored"))
+        stored = stored.select(*[F.col(k).alias(f"__{k}") for k in self.keys], "stored")
+        ahead = best.join(stored, [best[k].eqNullSafe(stored[f"__{k}"]) for k in self.keys], "left")
+        order = F.struct("win_sent", "win_id"), F.struct("stored.sent", "stored.id")
+        undelivered = F.coalesce(~F.col("stored.delivered"), F.lit(True))
+        ahead = ahead.where(undelivered | (order[0] >= order[1])).select(
+            *[best[k] for k in self.keys], BUCKET, "win_id", "win_sent", "win_kind", F.when(~undelivered & (order[0] == order[1]), F.col("stored.rows")).alias("had")
+        ).checkpoint(eager=True)
+
+        full = ahead.where(F.col("win_kind") == spec.full)
+        kept = [c for c in feed.columns if c not in (spec.id, spec.sent, spec.received, spec.kind)]
+        arrived = winner_rows(feed, spec, full).select(*kept, F.col(spec.id).cast("long").alias("win_id"), F.col(spec.sent).alias("win_sent"), bucket_of(self.keys, self.buckets).alias(BUCKET)).distinct()
+        arrived.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(f"{folder}/rows")
+        rows = self._rows(folder, arrived.schema, touched).join(full.select(*self.keys, "win_id", "win_sent"), [*self.keys, "win_id", "win_sent"], "left_semi").select(*kept).distinct()
+        counts = rows.groupBy(*self.keys).agg(F.count("*").alias(STAMP_ROWS))
+        grown = full.join(counts, self.keys).where(F.col("had").isNull() | (F.col(STAMP_ROWS) > F.col("had"))).checkpoint(eager=True)
+
+        built = build(rows.join(grown.select(*self.keys), self.keys, "left_semi"))
         payload = [c for c in built.columns if c not in self.keys]
-        replaced = built.join(full, self.keys).select(
-            *self.keys,
-            *payload,
-            F.col("win_sent").alias(STAMP_SENT),
-            F.col("win_id").cast("long").alias(STAMP_ID),
-            F.lit(False).alias(DELETED),
-        )
-
         schema = self.versions().schema
-        ended = newer.where(F.col("win_kind") == spec.term).select(
-            *self.keys,
-            *[F.lit(None).cast(schema[c].dataType).alias(c) for c in payload],
-            F.col("win_sent").alias(STAMP_SENT),
-            F.col("win_id").cast("long").alias(STAMP_ID),
-            F.lit(True).alias(DELETED),
+        stamps = [F.col("win_sent").alias(STAMP_SENT), F.col("win_id").cast("long").alias(STAMP_ID)]
+        replaced = built.join(grown, self.keys).select(*self.keys, *payload, *stamps, STAMP_ROWS, F.lit(False).alias(DELETED), BUCKET)
+        ended = ahead.where((F.col("win_kind") == spec.term) & F.col("had").isNull()).select(
+            *self.keys, *[F.lit(None).cast(schema[c].dataType).alias(c) for c in payload], *stamps, F.lit(0).cast("long").alias(STAMP_ROWS), F.lit(True).alias(DELETED), BUCKET
         )
-        replaced.unionByName(ended).select(*schema.fieldNames()).write.mode("append").parquet(self.path)
+        self._write(replaced.unionByName(ended).select(*schema.fieldNames()), folder, "append")
+
+    def _rows(self, folder: str, schema: StructType, buckets: list[int]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{folder}/rows").where(F.col(BUCKET).isin(buckets))
 
     def compact(self) -> None:
-        """Rewrite the store to its newest versions (tombstones kept, so late replays stay ignored)."""
+        """Write a new generation with the newest versions only (tombstones kept, so late replays stay ignored).
+
+        Readers and merges use it once its last part is complete; a stop before
+        that leaves the store as it was. Earlier generations may then be removed.
+        """
+        old = self._folder()
+        new = self._folder(newest_generation(self.spark, self.path, "entities") + 1)
         latest = self.latest().checkpoint(eager=True)
-        latest.write.mode("overwrite").parquet(self.path)
+        self.spark.read.parquet(f"{old}/schema").write.mode("overwrite").parquet(f"{new}/schema")
+        if path_exists(self.spark, f"{old}/rows/_SUCCESS"):
+            stamps = latest.select(*self.keys, F.col(STAMP_ID).alias("win_id"), F.col(STAMP_SENT).alias("win_sent"))
+            rows = self.spark.read.parquet(f"{old}/rows").join(stamps, [*self.keys, "win_id", "win_sent"], "left_semi").distinct()
+            rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{new}/rows")
+        self._write(latest.select(*self.versions().columns), new, "overwrite")

@@ -200,6 +200,15 @@ def conform_source(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(lower[c]).cast(StringType()).alias(c) for c in SOURCE_COLUMNS])
 
 
+def with_record_columns(df: DataFrame) -> DataFrame:
+    """The 24 enrollment columns found by name in any case and order; the three that records don't use may be missing."""
+    found = {c.lower() for c in df.columns}
+    unused = set(SOURCE_COLUMNS) - set(HIERARCHY.all_columns())
+    if missing := sorted(set(SOURCE_COLUMNS) - unused - found):
+        raise ValueError(f"the input lacks the columns {', '.join(missing)}")
+    return conform_source(df.withColumns({c: F.lit(None).cast(StringType()) for c in sorted(unused - found)}))
+
+
 def nest_policies(flat: DataFrame, shuffle: bool = True) -> DataFrame:
     """Nest flat enrollment rows into policies > members > coverages (one shuffle,
     none when the rows come from a table bucketed by the policy key)."""

@@ -67,6 +67,26 @@ def catalog_extract(spark: SparkSession, database: str, bucketed: bool = False)
     return E.extract_rows(E.apply_rules(records, rules, EXTRACT_GROUP))
 
 
+def write_query_extract(spark: SparkSession, database: str, query_file: str, output_dir: str) -> None:
+    """Entry point: run a query file against ``database`` and replace ``output_dir`` with the extract of its rows.
+
+    The rules come from ``database.rule_book``. A column that records need and
+    the query lacks fails the run before the earlier output is touched.
+    """
+    from canopy.sources.catalog import read_catalog_table, read_sql
+
+    rows = E.with_record_columns(read_sql(spark, query_file, database))
+    write_delimited(E.run_extract(rows, read_catalog_table(spark, database, "rule_book"), EXTRACT_GROUP), output_dir)
+
+
+def write_csv_extract(spark: SparkSession, input_dir: str, data_dir: str, output_dir: str) -> None:
+    """Entry point: the extract of ';'-separated enrollment files with a header, with the rules in ``data_dir``."""
+    from canopy.sources.delimited import read_delimited
+
+    rows = read_delimited(spark, input_dir, E.SOURCE_SCHEMA)
+    write_delimited(E.run_extract(rows, rule_book(spark, data_dir), EXTRACT_GROUP), output_dir)
+
+
 def landing_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(accepted rows with file_name, line_no and 24 text columns; quarantined lines)."""
     return parse_lines(read_table(spark, data_dir, "landing_lines"), LANDING_LAYOUT)
@@ -149,31 +169,26 @@ def write_quarantine_rows(spark: SparkSession, data_dir: str, valid_dir: str, qu
 KEYED_EXTRACT = [OutCol("__sub_id", "policy", "subscriberID"), OutCol("__corp_ent_cd", "policy", "corporationEntityCode")] + E.EXTRACT_LAYOUT
 
 
+def reconcile(flat: DataFrame, keyed_extract: DataFrame) -> DataFrame:
+    """Per policy: input rows, extract rows, and whether they match, counted in one aggregation."""
+    given = flat.select("sub_id", "corp_ent_cd", F.lit(1).alias("given"), F.lit(0).alias("made"))
+    made = keyed_extract.select(F.col("__sub_id").alias("sub_id"), F.col("__corp_ent_cd").alias("corp_ent_cd"), F.lit(0).alias("given"), F.lit(1).alias("made"))
+    counted = given.unionByName(made).groupBy("sub_id", "corp_ent_cd").agg(F.sum("given").alias("input_rows"), F.sum("made").alias("extract_rows"))
+    return counted.withColumn("matched", F.col("input_rows") == F.col("extract_rows"))
+
+
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per policy: input rows, extract rows, and whether they match."""
+    """Check that the extract holds one row per input row of every policy."""
     flat = source_rows(spark, data_dir)
-    keyed = E.leaf_columns(ruled_records(flat, rule_book(spark, data_dir)), KEYED_EXTRACT)
-    produced = keyed.groupBy(F.col("__sub_id").alias("sub_id"), F.col("__corp_ent_cd").alias("corp_ent_cd")).agg(
-        F.count(F.lit(1)).alias("extract_rows")
-    )
-    given = flat.groupBy("sub_id", "corp_ent_cd").agg(F.count(F.lit(1)).alias("input_rows"))
-    cond = [given["sub_id"].eqNullSafe(produced["sub_id"]), given["corp_ent_cd"].eqNullSafe(produced["corp_ent_cd"])]
-    joined = given.join(produced, cond, "full_outer")
-    return joined.select(
-        F.coalesce(given["sub_id"], produced["sub_id"]).alias("sub_id"),
-        F.coalesce(given["corp_ent_cd"], produced["corp_ent_cd"]).alias("corp_ent_cd"),
-        F.coalesce(F.col("input_rows"), F.lit(0)).cast("long").alias("input_rows"),
-        F.coalesce(F.col("extract_rows"), F.lit(0)).cast("long").alias("extract_rows"),
-        (F.coalesce(F.col("input_rows"), F.lit(0)) == F.coalesce(F.col("extract_rows"), F.lit(0))).alias("matched"),
-    )
+    return reconcile(flat, E.leaf_columns(ruled_records(flat, rule_book(spark, data_dir)), KEYED_EXTRACT))
 
 
-def assert_reconciled(report: DataFrame) -> None:
-    """Fail the run if any policy is unmatched, naming a few of them."""
-    bad = report.where(~F.col("matched")).limit(20).collect()
-    if bad:
-        keys = ", ".join(f"({r['sub_id']}, {r['corp_ent_cd']})" for r in bad)
-        raise RuntimeError(f"extract does not reconcile with its input for policies: {keys}")
+def assert_reconciled(report: DataFrame, unmatched_dir: str) -> None:
+    """Write all unmatched policies to ``unmatched_dir`` and fail the run if there are any."""
+    report.where(~F.col("matched")).write.mode("overwrite").parquet(unmatched_dir)
+    n = report.sparkSession.read.parquet(unmatched_dir).count()
+    if n:
+        raise RuntimeError(f"the extract does not match its input for {n} policies, listed in {unmatched_dir}")
 
 
 # -- sinks -----------------------------------------------------------------------

@@ -133,9 +133,10 @@ def extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feed = deliveries(spark, data_dir)
     snapshot = source_rows(spark, data_dir)
-    touched = feed.select(*E.POLICY_KEYS).distinct()
+    best = winners(feed, FEED)
+    touched = best.select(*E.POLICY_KEYS)
     before = snapshot.join(touched, list(E.POLICY_KEYS), "left_semi").select(F.lit(-1).alias("__side"), *SOURCE)
-    after = delivered_rows(feed, FEED, SOURCE).select(F.lit(1).alias("__side"), *SOURCE)
+    after = delivered_rows(feed, FEED, SOURCE, best).select(F.lit(1).alias("__side"), *SOURCE)
     records = E.records_per_delivery(before.unionByName(after), "__side")
     rules = E.rules_from_table(rule_book(spark, data_dir), records)
     ruled = E.apply_rules(records, rules, EXTRACT_GROUP)

@@ -43,14 +43,16 @@ def flatten_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.select(*used)
 
 
+def policy_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per policy with its members and coverage rows, counted without nesting them."""
+    members = source_rows(spark, data_dir).groupBy(*E.POLICY_KEYS, *E.MEMBER_COLUMNS).agg(F.count("*").alias("n"))
+    return members.groupBy(*E.POLICY_KEYS).agg(F.sum("n").alias("coverages"), F.count("*").alias("members"))
+
+
 def count_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Policies, members and coverages that go into the rules, counted on the nested records."""
-    nested = E.nest_policies(source_rows(spark, data_dir))
-    return nested.agg(
-        F.count(F.lit(1)).alias("policies"),
-        F.coalesce(F.sum(F.size("members")), F.lit(0)).cast("long").alias("members"),
-        F.coalesce(F.sum(_coverage_total(F.col("members"))), F.lit(0)).cast("long").alias("coverages"),
-    )
+    """Policies, members and coverages that go into the rules."""
+    total = {c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("members", "coverages")}
+    return policy_sizes(spark, data_dir).agg(F.count("*").alias("policies"), total["members"], total["coverages"])
 
 
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:

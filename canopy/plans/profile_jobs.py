@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from canopy.functions.scalar import is_blank, is_valid_date
+from canopy.functions.scalar import is_blank, is_valid_date, valid_date
 from canopy.operators.quality import distinct_difference, first_keys, nth_key, rows_of_keys, sample_keys
 from canopy.plans import enrollment as E
 from canopy.plans.extract_jobs import source_rows
+from canopy.plans.hierarchy_jobs import policy_sizes
 from canopy.session import read_table
 
 ADDRESS = list(E.ADDRESS_COLUMNS)
@@ -36,6 +37,9 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = source_rows(spark, data_dir)
     pairs = flat.unpivot([], list(E.SOURCE_COLUMNS), "column_name", "value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # One empty entry a column, so that an empty table is profiled too.
+    every = spark.createDataFrame([(c, None, 0) for c in E.SOURCE_COLUMNS], "column_name string, value string, n long")
+    per_value = per_value.unionByName(every)
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast(LongType()).alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast(LongType()).alias("nulls"),
@@ -56,7 +60,7 @@ def invalid_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.when(v == F.lit(E.OPEN_END), 1).otherwise(0)).alias(f"{c}__sentinel"),
         ]
     eff, end = F.col("covrg_eff_dt"), F.col("covrg_end_dt")
-    before = is_valid_date(eff) & is_valid_date(end) & (F.to_date(end, "yyyy-MM-dd") < F.to_date(eff, "yyyy-MM-dd"))
+    before = valid_date(end) < valid_date(eff)
     aggs.append(F.sum(F.when(before, 1).otherwise(0)).alias("end_before_start"))
     totals = flat.agg(*aggs)
     rows = [
@@ -103,16 +107,6 @@ def policy_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_sub.where(F.col("k") >= 2).select("sub_id", F.transform("e", lambda s: s["corp_ent_cd"]).alias("entities"), "rows")
 
 
-def policy_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per policy with its coverage rows and member count (from the nested records)."""
-    nested = E.nest_policies(source_rows(spark, data_dir))
-    return nested.select(
-        *POLICY,
-        F.aggregate("members", F.lit(0), lambda acc, m: acc + F.size(m["coverages"])).alias("coverages"),
-        F.size("members").alias("members"),
-    )
-
-
 def entity_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many policies have each size, and their largest member count."""
     sizes = policy_sizes(spark, data_dir)

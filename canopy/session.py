@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +34,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/canopy-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str, file: bool = False) -> bool:
+    """Whether Spark's file system has ``path`` (as a file, with ``file``), be it local or in a shared store."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(target) and not (file and system.getFileStatus(target).isDirectory())
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<data_dir>/<name>.parquet``, or ``<data_dir>/<name>`` when that is the layout."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return path if path_exists(spark, path) else path.removesuffix(".parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, or ``<data_dir>/<name>`` when that is the layout."""
-    path = os.path.join(data_dir, f"{name}.parquet")
-    if not path.startswith(("s3", "gs", "abfs", "hdfs", "file:", "dbfs")) and not os.path.exists(path):
-        path = os.path.join(data_dir, name)
-    return spark.read.parquet(path)
+    return spark.read.parquet(table_path(spark, data_dir, name))

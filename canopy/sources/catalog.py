@@ -7,12 +7,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 PLACEHOLDER = "$DATABASE"
-_IDENTIFIER = re.compile(r"^[A-Za-z0-9_]+$")
+_IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
 
 
 def check_identifier(name: str) -> str:
     """Accept only plain identifiers (letters, digits, underscore)."""
-    if not isinstance(name, str) or not _IDENTIFIER.match(name):
+    if not isinstance(name, str) or not _IDENTIFIER.fullmatch(name):
         raise ValueError(f"not a plain identifier: {name!r}")
     return name
 
@@ -30,10 +30,9 @@ def render_sql(text: str, database: str) -> str:
 
 
 def read_sql(spark: SparkSession, query_file: str, database: str) -> DataFrame:
-    """Run a query file against ``database``."""
+    """Run a query file, in any store that Spark reads, against ``database``."""
     check_identifier(database)
-    with open(query_file, encoding="utf-8") as fh:
-        text = fh.read()
+    text = spark.read.text(query_file, wholetext=True).first()[0]
     return spark.sql(render_sql(text, database))
 
 

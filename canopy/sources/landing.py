@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType
 BOM = "\ufeff"
 # One field: a quoted field, an unquoted field (not starting with a quote), or empty.
 FIELD = '(?:"(?:[^"]|"")*+"|[^;"][^;]*+|)'
-CLEAN_LINE = f"^{FIELD}(?:;{FIELD})*+$"
+CLEAN_LINE = f"^{FIELD}(?:;{FIELD})*+\\z"
 FIELD_AFTER_SEP = f";({FIELD})"
 
 

@@ -232,11 +232,14 @@ def test_random_rule_tables_agree_with_the_python_function(spark):
     for _ in range(6):
         table = random_rule_table(rng, rng.randint(4, 9))
         rules = order_rules(compile_rule_table(table, E.RULE_MODEL, records.schema), "g")
-        passes = stable_pass_bound(rules)
+        bound = stable_pass_bound(rules)
+        passes = bound or len(rules) + 1  # a rule fires once on a node, so no chain of firings is longer
         ordered_rows = sorted(table, key=lambda r: (-r.priority, r.rule_name))
         by_columns = E.apply_rules(records, rules, "g", passes)
         by_python = map_entities(records, lambda e, rows=ordered_rows, p=passes: rule_pass(e, rows, E.RULE_MODEL, p), error_field="ruleError")
         assert spark_rows(by_python) == spark_rows(by_columns.select(*by_python.columns)), [r.rule_name for r in ordered_rows]
+        if bound is None:
+            assert spark_rows(E.apply_rules(records, rules, "g", None)) == spark_rows(by_columns)
     records.unpersist()
 
 

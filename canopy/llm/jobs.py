@@ -37,8 +37,10 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic]
-    return found.select("doc_id", *counts, F.sha2(written(F.filter("found", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, basic), F.sha2(written(F.filter("found", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

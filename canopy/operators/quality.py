@@ -34,11 +34,6 @@ def quarantine(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame
     return df.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
-def key_counts(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
-    """Rows per key (nulls form their own key), with partial aggregation before the shuffle."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def first_keys(df: DataFrame, keys: Sequence[str], n: int, extra: Iterable[Column] = ()) -> DataFrame:
     """The first ``n`` distinct keys in ascending order, with a 1-based position.
 

@@ -17,7 +17,7 @@ from canopy.operators.quality import fill_defaults as fill_column_defaults
 from canopy.operators.quality import quarantine
 from canopy.plans import enrollment as E
 from canopy.session import read_table, work_dir
-from canopy.sinks import read_delimited_back, text_lines, write_delimited, write_table
+from canopy.sinks import read_delimited_back, write_delimited, write_table, write_text
 from canopy.sources.landing import LandingLayout, parse_lines
 
 EXTRACT_GROUP = "extract"
@@ -204,7 +204,7 @@ def sink_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def sink_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one bracketed text line per extract row, then read the lines back."""
     path = output_dir or work_dir(spark, "extract-text")
-    text_lines(enrollment_extract(spark, data_dir)).write.mode("overwrite").text(path)
+    write_text(enrollment_extract(spark, data_dir), path)
     return spark.read.text(path).select(F.col("value").cast(StringType()).alias("value"))
 
 

@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from canopy.plans import extract_jobs, feed_jobs, hierarchy_jobs, profile_jobs, reference_sql, reference_sql_names, rule_jobs, streaming_jobs
+from canopy.plans import extract_jobs, feed_jobs, hierarchy_jobs, period_jobs, profile_jobs, reference_sql, reference_sql_names, rule_jobs, streaming_jobs
 from helpers import diff, duck, duck_rows, spark_rows
 
-MODULES = (extract_jobs, hierarchy_jobs, rule_jobs, profile_jobs, feed_jobs, streaming_jobs)
+MODULES = (extract_jobs, hierarchy_jobs, rule_jobs, profile_jobs, period_jobs, feed_jobs, streaming_jobs)
 
 
 def job(name: str):

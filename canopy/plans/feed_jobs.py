@@ -21,19 +21,18 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delivery: header fields, all rows, and distinct rows over the 28 columns."""
+    """One row per delivery: header fields, all rows, and distinct rows over the 24 enrollment columns.
+
+    An id that is reused for another policy, sent time or kind is another delivery.
+    """
     feed = deliveries(spark, data_dir)
-    cols = [FEED.id, FEED.sent, FEED.received, FEED.kind, *SOURCE]
-    per_row = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    return per_row.groupBy(FEED.id).agg(
-        F.min(FEED.sent).alias(FEED.sent),
+    per_row = feed.groupBy(FEED.id, FEED.sent, FEED.kind, *SOURCE).agg(F.min(FEED.received).alias(FEED.received), F.count(F.lit(1)).alias("n"))
+    found = per_row.groupBy(*FEED.delivery).agg(
         F.min(FEED.received).alias(FEED.received),
-        F.min(FEED.kind).alias(FEED.kind),
-        F.min("sub_id").alias("sub_id"),
-        F.min("corp_ent_cd").alias("corp_ent_cd"),
         F.sum("n").cast(LongType()).alias("rows_total"),
         F.count(F.lit(1)).cast(LongType()).alias("rows_distinct"),
     )
+    return found.select(FEED.id, *FEED.header, "rows_total", "rows_distinct")
 
 
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

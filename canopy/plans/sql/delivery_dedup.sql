@@ -1,5 +1,4 @@
-WITH d AS (SELECT DISTINCT delivery_id, sent_at, received_at, change_kind, grp_nbr, sub_id, plcy_fam_compnt_cd, mbr_nbr, lst_nm, fst_nm, mid_nm, dob, relshp_cd, gndr_cd, covrg_eff_dt, covrg_end_dt, pd_thru_dt, postl_addr_ln_1_nm, postl_addr_ln_2_nm, cty_nm, st_cd, zip_cd, hom_phn_nbr, sect_nbr, corp_ent_cd, src_sys_nm, qlfy_hlth_pln_id, lob_cd FROM enrollment_deliveries)
-SELECT f.delivery_id, min(f.sent_at) AS sent_at, min(f.received_at) AS received_at, min(f.change_kind) AS change_kind,
-  min(f.sub_id) AS sub_id, min(f.corp_ent_cd) AS corp_ent_cd, count(*) AS rows_total,
-  (SELECT count(*) FROM d WHERE d.delivery_id = f.delivery_id) AS rows_distinct
-FROM enrollment_deliveries f GROUP BY f.delivery_id
+SELECT delivery_id, sent_at, min(received_at) AS received_at, change_kind, sub_id, corp_ent_cd, count(*) AS rows_total,
+  count(DISTINCT (grp_nbr, plcy_fam_compnt_cd, mbr_nbr, lst_nm, fst_nm, mid_nm, dob, relshp_cd, gndr_cd, covrg_eff_dt, covrg_end_dt, pd_thru_dt,
+    postl_addr_ln_1_nm, postl_addr_ln_2_nm, cty_nm, st_cd, zip_cd, hom_phn_nbr, sect_nbr, src_sys_nm, qlfy_hlth_pln_id, lob_cd)) AS rows_distinct
+FROM enrollment_deliveries GROUP BY delivery_id, sent_at, change_kind, sub_id, corp_ent_cd

@@ -1,11 +1,15 @@
-WITH d AS (
-  SELECT DISTINCT delivery_id, change_kind, received_at, grp_nbr, sub_id, plcy_fam_compnt_cd, mbr_nbr, lst_nm, fst_nm,
+WITH deliveries AS (
+  SELECT row_number() OVER () AS n, delivery_id, sent_at, change_kind, sub_id, corp_ent_cd, CAST(timezone('UTC', min(received_at)) AS DATE) AS received_date
+  FROM enrollment_deliveries WHERE change_kind = 'FULL' GROUP BY delivery_id, sent_at, change_kind, sub_id, corp_ent_cd
+),
+d AS (
+  SELECT DISTINCT n AS delivery_id, received_date, grp_nbr, e.sub_id, plcy_fam_compnt_cd, mbr_nbr, lst_nm, fst_nm,
     mid_nm, dob, relshp_cd, gndr_cd, covrg_eff_dt, covrg_end_dt, pd_thru_dt, postl_addr_ln_1_nm, postl_addr_ln_2_nm,
-    cty_nm, st_cd, zip_cd, hom_phn_nbr, sect_nbr, corp_ent_cd, src_sys_nm, qlfy_hlth_pln_id, lob_cd
-  FROM enrollment_deliveries WHERE change_kind = 'FULL'
+    cty_nm, st_cd, zip_cd, hom_phn_nbr, sect_nbr, e.corp_ent_cd, src_sys_nm, qlfy_hlth_pln_id, lob_cd
+  FROM enrollment_deliveries e JOIN deliveries USING (delivery_id, sent_at, change_kind, sub_id, corp_ent_cd)
 ),
 checked AS (
-  SELECT *, CAST(timezone('UTC', min(received_at) OVER (PARTITION BY delivery_id)) AS DATE) AS received_date,
+  SELECT *,
     (pd_thru_dt IS NOT NULL
       AND NOT coalesce(regexp_full_match(pd_thru_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                        AND try_strptime(pd_thru_dt, '%Y-%m-%d') IS NOT NULL, false)) AS pay_fail

@@ -1,15 +1,15 @@
 """Scanning texts for secrets with one automaton for all rules.
 
-The rules' trigger patterns are compiled together into one deterministic
-automaton (subset construction, then minimisation), so a text is read once, byte
-by byte, however many rules there are. Only where a rule's trigger occurs is the
-rule itself run to read off the exact spans.
+The rules' patterns are compiled together into one deterministic automaton
+(subset construction, then minimisation), so a text is read once, byte by byte,
+however many rules there are. It tells which rule has a match that ends here. The
+rule's own automaton, compiled backwards, then leads to where that match begins,
+and the pattern is matched there to read off the exact span.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from re import _constants as op
@@ -25,33 +25,31 @@ from pyspark.sql import functions as F
 class Rule:
     """A kind of secret: ``pattern`` finds candidates, of which group ``group`` must have ``least`` characters.
 
-    Every candidate that is long enough holds a match of ``trigger``, a pattern of
-    literals, sets, repeats and branches over ASCII.
+    Patterns consist of literals, sets, greedy repeats and branches over ASCII
+    without the question mark, which stands for all other characters in the scan.
     """
 
     kind: str
     pattern: str
-    trigger: str
     group: int = 0
     least: int = 0
 
 
-_ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
-
 #: The first three kinds are reported on their own; order breaks ties of spans that start together.
 RULES = (
-    Rule("assign", _ASSIGN + r"([A-Za-z0-9+/_.=-]+)", _ASSIGN + r"[A-Za-z0-9+/_.=-]", 2, 12),
-    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]", 0, 18),
-    Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{16}", 0, 16),
-    Rule("github", r"gh[opsu]_[A-Za-z0-9]{36}", r"gh[opsu]_[A-Za-z0-9]"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"PRIVATE KEY-----"),
+    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
+    Rule("hex", r"[0-9a-f]{16,}"),
+    Rule("github", r"gh[opsu]_[A-Za-z0-9]+", 0, 40),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 
 
 class Nfa:
-    """Steps of a nondeterministic automaton: by bytes, or free."""
+    """Steps of a nondeterministic automaton: by bytes, or free. It reads texts backwards with ``back``."""
 
-    def __init__(self) -> None:
+    def __init__(self, back: bool) -> None:
+        self.back = back
         self.by: list[list[tuple[frozenset[int], int]]] = []
         self.free: list[list[int]] = []
 
@@ -61,7 +59,7 @@ class Nfa:
 
     def add(self, pattern, start: int, any_case: bool = False) -> int:
         """Append a parsed pattern after ``start``; return its last state."""
-        for kind, value in pattern:
+        for kind, value in reversed(pattern) if self.back else pattern:
             if kind in (op.LITERAL, op.IN):
                 chars = _chars(value if kind is op.IN else [(kind, value)], any_case)
                 self.by[start].append((chars, end := self.state()))
@@ -84,7 +82,7 @@ class Nfa:
                     self.free[start].append(own := self.state())
                     self.free[self.add(branch, own, any_case)].append(end)
             else:
-                raise ValueError(f"a trigger can't have {kind}")
+                raise ValueError(f"a pattern can't have {kind}")
             start = end
         return start
 
@@ -101,18 +99,22 @@ def _chars(items: list, any_case: bool) -> frozenset[int]:
     found = set()
     for kind, value in items:
         if kind not in (op.LITERAL, op.RANGE):
-            raise ValueError(f"a trigger's set can't have {kind}")
+            raise ValueError(f"a pattern's set can't have {kind}")
         found |= {value} if kind is op.LITERAL else set(range(value[0], value[1] + 1))
-    if max(found) > 127:
-        raise ValueError("a trigger is over ASCII")
+    if max(found) > 127 or ord("?") in found:
+        raise ValueError("a pattern is over ASCII without the question mark")
     return frozenset(ord(y) for x in found for y in ((chr(x).lower(), chr(x).upper()) if any_case else chr(x)))
 
 
-def compile_triggers(triggers: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Transition array (state x byte) and, for each state, the triggers that end there as a bit mask. State 0 is the start."""
-    nfa = Nfa()
+def compile_patterns(patterns: tuple[str, ...], back: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Transition array (state x byte) and, for each state, the patterns that match there as a bit mask. State 0 is the start.
+
+    Matches begin anywhere; with ``back``, at the start alone, and are read from their end.
+    """
+    nfa = Nfa(back)
     root = nfa.state()
-    ends = {nfa.add(_parser.parse(t), root): 1 << i for i, t in enumerate(triggers)}
+    ends = {nfa.add(_parser.parse(p), root): 1 << i for i, p in enumerate(patterns)}
+    anywhere = set() if back else {root}
     # Bytes that no pattern tells apart share a column.
     sets = sorted({chars for steps in nfa.by for chars, _ in steps}, key=sorted)
     signature = [tuple(b in chars for chars in sets) for b in range(256)]
@@ -123,7 +125,7 @@ def compile_triggers(triggers: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]
     for states in (todo := [start]):
         line = []
         for b in examples:
-            after = nfa.closure({to for s in states for chars, to in nfa.by[s] if b in chars} | {root})  # a match may begin anywhere
+            after = nfa.closure({to for s in states for chars, to in nfa.by[s] if b in chars} | anywhere)
             if after not in number:
                 number[after] = len(number)
                 todo.append(after)
@@ -142,34 +144,56 @@ def compile_triggers(triggers: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]
     return rank[group[steps[first]]][:, [column[s] for s in signature]].astype(np.int32), marks[first]
 
 
+def linked(steps: np.ndarray, marks: np.ndarray) -> list:
+    """The start state. A state is the list of its successors by byte, and after them the numbers of the patterns that match there.
+
+    A state that never leads to a match is None.
+    """
+    dead = (steps == np.arange(len(steps))[:, None]).all(axis=1) & (marks == 0)
+    states = [None if d else [] for d in dead]
+    for state, line, mark in zip(states, steps.tolist(), marks.tolist(), strict=True):
+        if state is not None:
+            state += [states[i] for i in line] + [tuple(i for i in range(mark.bit_length()) if mark >> i & 1)]
+    return states[0]
+
+
 class Scanner:
     """Finds the spans of all rules in a text."""
 
     def __init__(self, rules: tuple[Rule, ...]):
-        self.rules = [(r, re.compile(r.pattern, re.ASCII)) for r in rules]
-        steps, marks = compile_triggers(tuple(r.trigger for r in rules))
-        # A state is the list of its successors by byte, and after them its mark.
-        self.states: list[list] = [[] for _ in steps]
-        for state, line, mark in zip(self.states, steps.tolist(), marks.tolist(), strict=True):
-            state += [self.states[i] for i in line] + [mark]
-
-    def occurring(self, text: bytes) -> int:
-        """Bit mask of the triggers that occur in the text."""
-        state, found = self.states[0], 0
-        for byte in text:
+        self.rules = [(r, re.compile(r.pattern, re.ASCII), linked(*compile_patterns((r.pattern,), back=True))) for r in rules]
+        self.start = linked(*compile_patterns(tuple(r.pattern for r in rules)))
+
+    def spans(self, text: str | None) -> list[tuple[str, int, int]]:
+        """(kind, start, end) in characters, end exclusive; by start, then in the order of the rules.
+
+        The spans of a rule don't overlap: of two candidates that do, the first counts, even if it is too short.
+        """
+        text = text or ""
+        data = text.encode("ascii", "replace")  # one byte a character
+        state, found, done = self.start, [], [0] * len(self.rules)
+        for end, byte in enumerate(data, 1):
             state = state[byte]
+            for i in state[256]:
+                if end > done[i]:
+                    rule, match = self.rules[i][0], self.match(i, text, data, done[i], end)
+                    done[i] = match.end() if match else len(data)
+                    if match and match.end(rule.group) - match.start(rule.group) >= rule.least:
+                        found.append((match.start(), i, match.end(), rule.kind))
+        return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+    def match(self, i: int, text: str, data: bytes, first: int, end: int) -> re.Match | None:
+        """The next match of rule ``i`` that begins at ``first`` or later, given that one ends at ``end``."""
+        _, pattern, state = self.rules[i]
+        start = None
+        for at in range(end - 1, first - 1, -1):
+            state = state[data[at]]
+            if state is None:
+                break
             if state[256]:
-                found |= state[256]
-        return found
-
-    def spans(self, text: str | None) -> Iterator[tuple[str, int, int]]:
-        """(kind, start, end) in characters, end exclusive; by start, then in the order of the rules."""
-        text, found = text or "", []
-        mask = self.occurring(text.encode())
-        for i, (rule, pattern) in enumerate(self.rules):
-            if mask >> i & 1:
-                found += [(m.start(), i, m.end(), rule.kind) for m in pattern.finditer(text) if m.end(rule.group) - m.start(rule.group) >= rule.least]
-        return ((kind, start, end) for start, _, end, kind in sorted(found))
+                start = at
+        # If the match found begins inside the one before, it doesn't count, and the next one may be anywhere.
+        return pattern.search(text, first) if start is None else pattern.match(text, start)
 
 
 @lru_cache(maxsize=2)

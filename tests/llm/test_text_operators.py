@@ -109,8 +109,11 @@ def test_secret_spans_equal_those_of_every_rule_run_alone(spark):
 
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", secret_scan.secret_spans(F.col("text")).alias("found")).collect()
     assert all([tuple(s) for s in r["found"]] == alone(texts[r["i"]]) for r in rows)
-    steps, marks = secret_scan.compile_triggers(tuple(r.trigger for r in secret_scan.RULES))
-    assert len(steps) < 200 and steps.shape[1] == 256 and set(np.unique(marks)) > {0, 1, 2, 4}
+    steps, marks = secret_scan.compile_patterns(tuple(r.pattern for r in secret_scan.RULES))
+    assert len(steps) < 600 and steps.shape[1] == 256 and set(np.unique(marks)) > {0, 1, 2, 4}
+    assert len(np.unique(np.column_stack((marks, steps)), axis=0)) == len(steps)  # no two states do the same
+    long = "token=secret:" + "A" * 500_000 + " token:" + " " * 500_000 + "a secret=" + "token:" * 50_000  # heads inside earlier matches, and far from their values
+    assert list(secret_scan.scanner(secret_scan.RULES).spans(long)) == alone(long)
 
 
 def plain_fingerprint(text, width):

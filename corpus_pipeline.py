@@ -28,13 +28,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; rows without an id stay.
-
-    Rows that repeat an id stay once.
-    """
-    found = simhash.near_duplicates(docs, SIMHASH_WIDTH, SIMHASH_DISTANCE)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """One document of each group of near-duplicates, the one with the smallest id."""
+    return simhash.without_near_duplicates(docs, SIMHASH_WIDTH, SIMHASH_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

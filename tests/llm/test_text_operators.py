@@ -142,6 +142,18 @@ def test_near_duplicates_match_comparing_everything(spark, docs):
     assert simhash.near_duplicates(docs.limit(0), 4, 4).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, docs):
+    rows = [(20, words(300, 1), "a", None, None), (21, words(200, 8), "a", None, None), (20, words(200, 9), "a", "other text, same id", None)]
+    rows += [(None, words(200, 9) + " x", None, None, None), (None, words(100, 5), None, None, None), (None, words(100, 5), None, "copy", None)]
+    both = docs.unionByName(spark.createDataFrame(rows, SCHEMA))
+    kept = simhash.without_near_duplicates(both, 4, 4)
+    assert kept.columns == both.columns
+    found = Counter((r["doc_id"], r["text"]) for r in kept.collect())
+    # Of the first text and its copies row 1 stays; both texts of id 8 stay, and the new text of id 20.
+    texts = {(r[0], r[1]) for r in ROWS if r[0] not in (2, 3, 5, 6)}
+    assert found == Counter(texts | {(21, words(200, 8)), (20, words(200, 9)), (None, words(100, 5))})
+
+
 def test_anchors_join_all_fingerprints_within_the_distance(spark):
     draw = np.random.default_rng(6)
     base = draw.integers(-(2**63), 2**63, 400)

@@ -144,16 +144,8 @@ def links(nodes: DataFrame, distance: int) -> DataFrame:
     return dealt.repartition("anchor", "i", "j").sortWithinPartitions("anchor", "i", "j").mapInArrow(compared, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, width: int, distance: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` (64 bits as a long), ``component_id``, ``component`` and ``text_hash`` of every row.
-
-    Shingles have ``width`` words; texts are linked if their fingerprints differ
-    in at most ``distance`` bits (5 at most), and a component's id is the smallest
-    document id reachable over links. Equal fingerprints count as one, so copies
-    are never paired. Null and empty texts have fingerprint 0. A component without
-    any document id has a null ``component_id``; ``component``, its smallest
-    fingerprint, tells it from others.
-    """
+def fingerprinted(docs: DataFrame, width: int, distance: int, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``bits`` and ``text_hash`` of every row; and for each fingerprint ``bits``, its ``component`` and that one's ``component_id``."""
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "simhash")
     docs.select(docs[id_column].cast("long").alias("doc_id"), fingerprint_of(docs[text_column], width).alias("bits"), F.xxhash64(docs[text_column]).alias("text_hash")).write.parquet(f"{folder}/fingerprints")
     made = spark.read.parquet(f"{folder}/fingerprints")
@@ -162,8 +154,20 @@ def near_duplicates(docs: DataFrame, width: int, distance: int, id_column: str =
     connected = distinct.join(components(links(distinct, distance)), F.col("bits") == F.col("node")).select("bits", "component", "first")
     least = connected.groupBy("component").agg(F.min("first").alias("least"))
     named = distinct.join(connected.join(least, "component").select("bits", "component", "least"), "bits", "left")
-    named = named.select("bits", F.coalesce("component", "bits").alias("component"), F.coalesce("least", "first").alias("component_id"))
-    return made.join(named, "bits").select("doc_id", F.col("bits").alias("fingerprint"), "component_id", "component", "text_hash")
+    return made, named.select("bits", F.coalesce("component", "bits").alias("component"), F.coalesce("least", "first").alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, width: int, distance: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id``, ``fingerprint`` (64 bits as a long) and ``component_id`` of every row.
+
+    Shingles have ``width`` words; texts are linked if their fingerprints differ
+    in at most ``distance`` bits (5 at most), and a component's id is the smallest
+    document id reachable over links. Equal fingerprints count as one, so copies
+    are never paired. Null and empty texts have fingerprint 0. Rows with a null
+    id are in a component if another row has their fingerprint; else it is null.
+    """
+    made, named = fingerprinted(docs, width, distance, id_column, text_column)
+    return made.join(named, "bits").select("doc_id", F.col("bits").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, width: int, distance: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -172,8 +176,10 @@ def without_near_duplicates(docs: DataFrame, width: int, distance: int, id_colum
     Rows without an id come last in this order. Different texts that repeat an id
     are judged each for itself; rows equal in id and text count as one.
     """
-    found = near_duplicates(docs, width, distance, id_column, text_column)
-    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))).alias("first")
-    kept = found.groupBy("component").agg(first).select(F.concat_ws(":", "first.id", "first.hash").alias("key"))
+    made, named = fingerprinted(docs, width, distance, id_column, text_column)
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    # One row a fingerprint before the join, however many texts share it.
+    firsts = made.groupBy("bits").agg(F.min(order).alias("first")).join(named, "bits")
+    kept = firsts.groupBy("component").agg(F.min("first").alias("first")).select(F.concat_ws(":", "first.id", "first.hash").alias("key"))
     rows = docs.select(F.struct("*").alias("row"), F.concat_ws(":", docs[id_column].cast("long"), F.xxhash64(docs[text_column])).alias("key"))
     return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from canopy.llm.shingles import shingle_hashes
 
 WIDTH = 5  # words in a shingle
-FRACTION = 1 / 64
+FRACTION = 1 / 4  # all that is left of a short text beside a long one, so 40 words must still keep several hashes
 LEAST = 64
 TOP = 2**32 - 1
 

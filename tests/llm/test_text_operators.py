@@ -249,6 +249,18 @@ def test_sketches_estimate_containment_and_merge():
     assert sketch.containment(None, sketch.sketch("a")) is None
 
 
+@pytest.mark.parametrize(("length", "error"), [(40, 0.16), (100, 0.1), (200, 0.07)])
+def test_sketches_find_short_texts_in_very_long_ones(length, error):
+    long = words(20_000, 5).split()
+    whole, errors = sketch.sketch(" ".join(long)), []
+    for start in range(0, 20_000, 200):
+        part = long[start : start + length]
+        assert sketch.containment(sketch.sketch(" ".join(part)), whole) == 1
+        half = part[: length // 2 + 2] + words(length // 2 - 2, start + 10).split()
+        errors.append(abs(sketch.containment(sketch.sketch(" ".join(half)), whole) - 0.5))
+    assert np.mean(errors) < error
+
+
 def labelled(spark, kind):
     """Made-up documents: every third one is toxic, or of poor quality."""
     rows, labels = [], []

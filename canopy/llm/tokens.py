@@ -58,7 +58,8 @@ class WordEncoder(dict):
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers; null counts as empty."""
         data = (text or "").encode()
-        if b"\xcc" not in data and b"\xcd" not in data:  # no combining marks, whose joining depends on case
+        # Case matters to the joining of combining marks, and to special tokens such as <|endoftext|>.
+        if b"\xcc" not in data and b"\xcd" not in data and b"<|" not in data:
             data = data.lower()
         if len(self) > CACHED_WORDS:
             self.clear()

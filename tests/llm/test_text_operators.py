@@ -52,7 +52,7 @@ def ids_of(encoder, text):
 
 def test_encoding_by_words_equals_encoding_whole_texts(encoder):
     draw = random.Random(4)
-    parts = ["don't", "I'LL", "x's'", "É.", "J̌", "a~b", "<|endoftext|>", "Σς", "12²", "!!", "　", "\x1c", " ", "\n", "ŉ", "word,", "WORD"]
+    parts = ["don't", "I'LL", "x's'", "É.", "J̌", "a~b", "<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>", "Σς", "12²", "!!", "　", "\x1c", " ", "\n", "ŉ", "word,", "WORD"]
     for _ in range(3000):
         text = "".join(draw.choice(parts) for _ in range(draw.randint(0, 9)))
         assert encoder.encode(text) == np.array(ids_of(encoder, text)[:-1], "<u4").tobytes(), repr(text)

@@ -13,14 +13,15 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 import regex
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.samples import fold, labelled_sample
@@ -38,9 +39,12 @@ DISGUISES = str.maketrans("013457@$!*", "oieastasi*")
 #: Documents of each label that the model is fitted on, at most.
 SAMPLE = 4000
 
-#: Documents of each label that the trees and their calibration need each, at least.
+#: Documents of each label that the trees and their calibration need each, at least, to learn from documents of their own.
 LEAST = 5
 
+#: Parts that a smaller sample is dealt into.
+CROSS = 4
+
 #: Letters of the stems that are learned, how many documents must have one, how many times as frequent
 #: it must be in toxic texts, and how many stems are kept at most.
 STEM, STEM_DOCS, STEM_RATIO, STEMS = 4, 4, 4, 2000
@@ -110,38 +114,73 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     return {r["stem"]: math.log(r["ratio"]) for r in found.orderBy(F.col("toxic").desc(), "stem").limit(STEMS).collect()}
 
 
+def described(rows: DataFrame, text: str, stems: dict[str, float]) -> DataFrame:
+    """``rows`` with the features of the column ``text`` as ``_vector``."""
+    made = rows.withColumn("_features", features_of(F.col(text), stems))
+    made = made.withColumns({f"_{f}": F.col("_features")[f] for f in FEATURES}).drop("_features")
+    return VectorAssembler(inputCols=[f"_{f}" for f in FEATURES], outputCol="_vector").transform(made).drop(*(f"_{f}" for f in FEATURES))
+
+
+def boosted(train: DataFrame) -> GBTClassificationModel:
+    return GBTClassifier(featuresCol="_vector", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(train)
+
+
+def margins(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    return trees.transform(rows).withColumn("_margin", vector_to_array("rawPrediction")[1]).drop("rawPrediction", "probability", "prediction")
+
+
+def scorer(text: str, stems: dict[str, float], trees: GBTClassificationModel, unseen: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """The function that ``fit`` returns, calibrated on the margins of ``unseen``."""
+    level = IsotonicRegression(featuresCol="_margin", weightCol="weight", predictionCol="_score").fit(unseen)
+    return lambda rows, name: level.transform(margins(trees, described(rows, text, stems))).withColumnRenamed("_score", name).drop("_vector", "_margin")
+
+
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, key: str = "doc_id", text: str = "text") -> Callable[[DataFrame, str], DataFrame]:
     """Fit on up to ``SAMPLE`` labelled documents of each kind; return a function that adds a score.
 
     ``usable`` is a condition on the columns of ``labels``. The sample is split:
     half for the stems, a quarter each for the trees and for their calibration.
-    The returned function takes a DataFrame with a text column ``text`` and the
-    name of the new column: a probability from 0 to 1. If there are fewer
-    than ``LEAST`` of a label to learn from, a text with a known insult scores 1, any other 0.
+    If a quarter has fewer than ``LEAST`` of a label, all three learn from the whole
+    sample instead (``fit_crosswise``). The returned function takes a DataFrame with
+    a text column ``text`` and the name of the new column: a probability from 0 to 1.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "toxicity")
     labelled_sample(docs, labels, "toxic", SAMPLE, usable, key, text).withColumn("part", F.pmod(F.xxhash64("key", F.lit("part")), F.lit(4))).write.parquet(path)
     sample = spark.read.parquet(path)
+    kinds = [r["count"] for r in sample.where("part >= 2").groupBy("part", "label").count().collect()]
+    if len(kinds) < 4 or min(kinds) < LEAST:
+        return fit_crosswise(sample, text)
     stems = learn_stems(sample.where("part < 2"))
+    train = described(sample.where("part >= 2"), "text", stems).select("part", "label", "weight", "_vector").coalesce(2).cache()
+    trees = boosted(train.where("part = 2"))
+    model = scorer(text, stems, trees, margins(trees, train.where("part = 3")))
+    train.unpersist()
+    return model
 
-    def described(rows: DataFrame, column: str) -> DataFrame:
-        made = rows.withColumn("_features", features_of(F.col(column), stems))
-        made = made.withColumns({f"_{f}": F.col("_features")[f] for f in FEATURES}).drop("_features")
-        return VectorAssembler(inputCols=[f"_{f}" for f in FEATURES], outputCol="_vector").transform(made).drop(*(f"_{f}" for f in FEATURES))
-
-    train = described(sample.where("part >= 2"), "text").select("part", "label", "weight", "_vector").coalesce(2).cache()
-    kinds = [r["count"] for r in train.groupBy("part", "label").count().collect()]
-    if len(kinds) < 4 or min(kinds) < LEAST:
-        return lambda rows, name: described(rows, "text").withColumn(name, F.when(vector_to_array("_vector")[FEATURES.index("any_insult")] > 0, 1.0).otherwise(0.0)).drop("_vector")
-    trees = GBTClassifier(featuresCol="_vector", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(train.where("part = 2"))
 
-    def margins(rows: DataFrame) -> DataFrame:
-        return trees.transform(rows).withColumn("_margin", vector_to_array("rawPrediction")[1]).drop("rawPrediction", "probability", "prediction")
+def fit_crosswise(sample: DataFrame, text: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Fit stems, trees and calibration on all of a sample with few documents of a label.
 
-    level = IsotonicRegression(featuresCol="_margin", weightCol="weight", predictionCol="_score").fit(margins(train.where("part = 3")))
+    The sample is dealt into ``CROSS`` parts with equal shares of each label. The
+    trees learn from documents described by the stems of the other parts, and the
+    calibration from margins given by the trees of the other parts. That takes two
+    documents of each label; without them a text with a known insult scores 1, any other 0.
+    """
+    place = F.dense_rank().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
+    sample = sample.withColumn("place", place).withColumn("part", F.col("place") % CROSS).cache()
+    kinds = [r["documents"] for r in sample.groupBy("label").agg(F.max("place").alias("documents")).collect()]
+    if len(kinds) < 2 or min(kinds) < 2:
+        sample.unpersist()
+        return lambda rows, name: described(rows, text, {}).withColumn(name, F.when(vector_to_array("_vector")[FEATURES.index("any_insult")] > 0, 1.0).otherwise(0.0)).drop("_vector")
+    parts = [(F.col("part") == i, F.col("part") != i) for i in range(CROSS)]
+    train = reduce(DataFrame.unionByName, [described(sample.where(own), "text", learn_stems(sample.where(others))) for own, others in parts])
+    train = train.select("part", "label", "weight", "_vector").coalesce(1).cache()
+    unseen = reduce(DataFrame.unionByName, [margins(boosted(train.where(others)), train.where(own)) for own, others in parts])
+    model = scorer(text, learn_stems(sample), boosted(train), unseen)
     train.unpersist()
-    return lambda rows, name: level.transform(margins(described(rows, "text"))).withColumnRenamed("_score", name).drop("_vector", "_margin")
+    sample.unpersist()
+    return model
 
 
 #: From this score on a text counts as toxic.

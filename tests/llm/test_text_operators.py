@@ -283,3 +283,14 @@ def test_classifiers_on_held_out_documents(spark, module, kind, label):
     assert len(got) == 602 and all(0 <= r["p"] <= 1 and r["predicted"] == (r["p"] >= 0.3) for r in got)
     assert len(held) > 80 and sum(r["predicted"] == want[r["doc_id"]] for r in held) > 0.95 * len(held)
     assert module.score(rows, labels.limit(0)).count() == 602 and module.score(rows.limit(0), labels).count() == 0
+
+
+def test_toxicity_learns_from_few_labels(spark):
+    """Made-up documents: clean ones have a word of the insult list, toxic ones only a word that is not on it."""
+
+    def made(ids):
+        return spark.createDataFrame([(i, words(60, i) + (" you vokkel vokkel" if i % 3 == 0 else " take the trash out")) for i in ids], "doc_id long, text string")
+
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(36)], "doc_id long, toxic int")
+    scored = toxicity.fit(made(range(36)), labels)(made(range(100, 160)), "p").collect()
+    assert {r["doc_id"]: r["p"] >= toxicity.THRESHOLD for r in scored} == {i: i % 3 == 0 for i in range(100, 160)}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import exact_dedup, mixing, packing, quality, secret_scan, sharding, simhash, token_store, toxicity
+from canopy.llm import collocations, exact_dedup, mixing, packing, quality, repeated_text, secret_scan, sharding, simhash, token_store, toxicity
 from canopy.llm.tokens import tokenizer_file
 from canopy.session import work_dir
 
@@ -83,3 +83,15 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of equal texts of every document, and whether it is the one that stays."""
     found = exact_dedup.exact_duplicates(table(spark, folder).select("doc_id", "text"))
     return found.select(F.col("id").alias("doc_id"), "keep_id", F.col("copies").alias("group_size"), "kept", F.col("digest").alias("text_sha256"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words go together most."""
+    return collocations.collocations(table(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps when passages that stand earlier in the corpus are removed."""
+    found = repeated_text.without_repeats(table(spark, folder))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -52,13 +52,13 @@ def test_collocations_equal_counting_every_phrase(spark, absorbed, first):
 
 
 def test_chunks_hold_every_phrase_once():
-    text = prose(random.Random(2), 3000).replace(",", "").replace(".\n", "").encode()
+    texts = [("en", prose(random.Random(i), 3000).replace(",", "").replace(".\n", "").encode()) for i in range(2)]
     found = Counter()
-    for chunk, ends in collocations.parse(text, 4):
-        words = chunk.split()
-        found.update(tuple(words[i : i + 5]) for i in range(len(words) if ends else len(words) - 4))
-    words = text.split()
-    assert found == Counter(tuple(words[i : i + 5]) for i in range(len(words))) and len(list(collocations.parse(text, 4))) > 50
+    for source, ends, chunk in zip(*collocations.parse(texts, 4), strict=True):
+        words = chunk.as_py().split()
+        found.update((int(source), *words[i : i + 5]) for i in range(len(words) if ends else len(words) - 4))
+    assert found == Counter((n, *words[i : i + 5]) for n, (_, text) in enumerate(texts) for words in [text.split()] for i in range(len(words)))
+    assert len(collocations.parse(texts, 4)[0]) > 100
 
 
 def plain_repeats(docs, length):

@@ -35,3 +35,26 @@ def covered_counts(spans: DataFrame, keys: Sequence[str], first: str, last: str,
     order = Window.partitionBy(*keys).orderBy("__at")
     levels = changes.select(*keys, "__at", F.lead("__at").over(order).alias("__next"), F.sum("__by").over(order).alias(count))
     return levels.where(F.col(count) > 0).select(*keys, F.explode(F.sequence(F.col("__at"), F.col("__next") - 1)).alias(unit), count)
+
+
+def overlaps(periods: DataFrame, keys: Sequence[str], member: str, first: str, last: str) -> DataFrame:
+    """Where several members cover the same units: ``keys``, ``first``, ``last`` and their sorted ``members``.
+
+    A new row begins wherever the set changes. Null keys are equal. Units between
+    two neighbouring changes form a stretch; those with two members or more are
+    numbered, and each span is dealt to the numbers between its first and last unit.
+    So there are as many rows in between as members in the result, and no pairs.
+    """
+    spans = continuous_spans(periods, [*keys, member], first, last).select(F.struct(*keys).alias("__key"), member, first, last)
+    change = F.array(F.struct(F.col(first).alias("__at"), F.lit(1).alias("__by")), F.struct((F.col(last) + 1).alias("__at"), F.lit(-1).alias("__by")))
+    changes = spans.select("__key", F.inline(change)).groupBy("__key", "__at").agg(F.sum("__by").alias("__by"))
+    order = Window.partitionBy("__key").orderBy("__at")
+    stretches = changes.select("__key", "__at", (F.lead("__at").over(order) - 1).alias("__until"), (F.sum("__by").over(order) > 1).alias("__shared"))
+    stretches = stretches.withColumn("__number", F.sum(F.col("__shared").cast("long")).over(order))
+    # A shared stretch that begins where a span does belongs to it; one that begins where it has ended doesn't.
+    begins = stretches.select("__key", F.col("__at").alias(first), (F.col("__number") - F.col("__shared").cast("long") + 1).alias("__from"))
+    ends = stretches.select("__key", (F.col("__at") - 1).alias(last), (F.col("__number") - F.col("__shared").cast("long")).alias("__to"))
+    dealt = spans.join(begins, ["__key", first]).join(ends, ["__key", last]).where("__from <= __to")
+    sets = dealt.select("__key", member, F.explode(F.sequence("__from", "__to")).alias("__number")).groupBy("__key", "__number").agg(F.sort_array(F.collect_set(member)).alias("members"))
+    found = stretches.where("__shared").join(sets, ["__key", "__number"])
+    return found.select("__key.*", F.col("__at").alias(first), F.col("__until").alias(last), "members")

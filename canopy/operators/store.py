@@ -12,8 +12,9 @@ idempotent: replaying a delivery, merging batches in another order or retrying
 a micro-batch after a crash all end in the same current table.
 
 Everything is stored by hash bucket of the key, so a merge opens only the
-buckets that its batch touches. ``compact`` writes a new generation of the
-store, which counts only once it is complete.
+buckets that its batch touches. A bucket is written by as many tasks as its size
+asks for. ``compact`` writes a new generation of the store, with more buckets if
+it has outgrown them; it counts only once it is complete.
 """
 
 from __future__ import annotations
@@ -46,8 +47,16 @@ def newest_generation(spark: SparkSession, path: str, last_part: str) -> int:
     return n - 1
 
 
+def write_buckets(rows: DataFrame, path: str, mode: str) -> None:
+    """Write rows by bucket. Spark gives each task a fair size: it splits large buckets and joins small ones."""
+    rows.hint("rebalance", BUCKET).write.mode(mode).partitionBy(BUCKET).parquet(path)
+
+
 class EntityStore:
-    """Nested entities keyed by ``keys``, stored as Parquet at ``path`` (a shared folder)."""
+    """Nested entities keyed by ``keys``, stored as Parquet at ``path`` (a shared folder).
+
+    ``buckets`` is for a new store; an existing one keeps the number it was written with.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
         checkpoint_root(spark)
@@ -60,8 +69,12 @@ class EntityStore:
         n = newest_generation(self.spark, self.path, "entities") if generation is None else generation
         return f"{self.path}/{n:06d}"
 
-    def _write(self, entities: DataFrame, folder: str, mode: str) -> None:
-        entities.repartition(BUCKET).write.mode(mode).partitionBy(BUCKET).parquet(f"{folder}/entities")
+    def _bucket(self, buckets: int) -> Column:
+        """The key's bucket; its column carries the number of buckets into the stored schema."""
+        return bucket_of(self.keys, buckets).alias(BUCKET, metadata={"buckets": buckets})
+
+    def stored_buckets(self) -> int:
+        return self.spark.read.parquet(f"{self._folder()}/schema").schema[BUCKET].metadata.get("buckets", self.buckets)
 
     def seed(self, entities: DataFrame) -> None:
         """Replace the store with ``entities`` (keys plus payload), none of them from the feed."""
@@ -71,11 +84,11 @@ class EntityStore:
             F.lit(None).cast("long").alias(STAMP_ID),
             F.lit(0).cast("long").alias(STAMP_ROWS),
             F.lit(False).alias(DELETED),
-            bucket_of(self.keys, self.buckets).alias(BUCKET),
+            self._bucket(self.buckets),
         )
         folder = self._folder(newest_generation(self.spark, self.path, "entities") + 1)
         seeded.limit(0).write.mode("overwrite").parquet(f"{folder}/schema")
-        self._write(seeded, folder, "overwrite")
+        write_buckets(seeded, f"{folder}/entities", "overwrite")
 
     def exists(self) -> bool:
         """Whether the store has been seeded (so a restarted job resumes instead of re-seeding)."""
@@ -120,7 +133,8 @@ class EntityStore:
             feed.unpersist()
 
     def _merge(self, feed: DataFrame, spec: FeedSpec, build: Callable[[DataFrame], DataFrame]) -> None:
-        best = winners(feed, spec).withColumn(BUCKET, bucket_of(self.keys, self.buckets)).checkpoint(eager=True)
+        buckets = self.stored_buckets()
+        best = winners(feed, spec).withColumn(BUCKET, bucket_of(self.keys, buckets)).checkpoint(eager=True)
         touched = sorted(r[0] for r in best.select(BUCKET).distinct().collect())
         if not touched:
             return
@@ -137,8 +151,8 @@ class EntityStore:
 
         full = ahead.where(F.col("win_kind") == spec.full)
         kept = [c for c in feed.columns if c not in (spec.id, spec.sent, spec.received, spec.kind)]
-        arrived = winner_rows(feed, spec, full).select(*kept, F.col(spec.id).cast("long").alias("win_id"), F.col(spec.sent).alias("win_sent"), bucket_of(self.keys, self.buckets).alias(BUCKET)).distinct()
-        arrived.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(f"{folder}/rows")
+        arrived = winner_rows(feed, spec, full).select(*kept, F.col(spec.id).cast("long").alias("win_id"), F.col(spec.sent).alias("win_sent"), bucket_of(self.keys, buckets).alias(BUCKET)).distinct()
+        write_buckets(arrived, f"{folder}/rows", "append")
         rows = self._rows(folder, arrived.schema, touched).join(full.select(*self.keys, "win_id", "win_sent"), [*self.keys, "win_id", "win_sent"], "left_semi").select(*kept).distinct()
         counts = rows.groupBy(*self.keys).agg(F.count("*").alias(STAMP_ROWS))
         grown = full.join(counts, self.keys).where(F.col("had").isNull() | (F.col(STAMP_ROWS) > F.col("had"))).checkpoint(eager=True)
@@ -151,23 +165,25 @@ class EntityStore:
         ended = ahead.where((F.col("win_kind") == spec.term) & F.col("had").isNull()).select(
             *self.keys, *[F.lit(None).cast(schema[c].dataType).alias(c) for c in payload], *stamps, F.lit(0).cast("long").alias(STAMP_ROWS), F.lit(True).alias(DELETED), BUCKET
         )
-        self._write(replaced.unionByName(ended).select(*schema.fieldNames()), folder, "append")
+        write_buckets(replaced.unionByName(ended).select(*schema.fieldNames()), f"{folder}/entities", "append")
 
     def _rows(self, folder: str, schema: StructType, buckets: list[int]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{folder}/rows").where(F.col(BUCKET).isin(buckets))
 
-    def compact(self) -> None:
+    def compact(self, buckets: int | None = None) -> None:
         """Write a new generation with the newest versions only (tombstones kept, so late replays stay ignored).
 
-        Readers and merges use it once its last part is complete; a stop before
-        that leaves the store as it was. Earlier generations may then be removed.
+        ``buckets``: their new number, for a store that has grown. Readers and merges
+        use the new generation once its last part is complete; a stop before that
+        leaves the store as it was. Earlier generations may then be removed.
         """
-        old = self._folder()
+        old, bucket = self._folder(), self._bucket(buckets or self.stored_buckets())
         new = self._folder(newest_generation(self.spark, self.path, "entities") + 1)
-        latest = self.latest().checkpoint(eager=True)
-        self.spark.read.parquet(f"{old}/schema").write.mode("overwrite").parquet(f"{new}/schema")
+        columns = [bucket if c == BUCKET else F.col(c) for c in self.versions().columns]
+        latest = self.latest().select(*columns).checkpoint(eager=True)
+        self.spark.read.parquet(f"{old}/schema").select(*columns).write.mode("overwrite").parquet(f"{new}/schema")
         if path_exists(self.spark, f"{old}/rows/_SUCCESS"):
             stamps = latest.select(*self.keys, F.col(STAMP_ID).alias("win_id"), F.col(STAMP_SENT).alias("win_sent"))
             rows = self.spark.read.parquet(f"{old}/rows").join(stamps, [*self.keys, "win_id", "win_sent"], "left_semi").distinct()
-            rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{new}/rows")
-        self._write(latest.select(*self.versions().columns), new, "overwrite")
+            write_buckets(rows.withColumn(BUCKET, bucket), f"{new}/rows", "overwrite")
+        write_buckets(latest, f"{new}/entities", "overwrite")

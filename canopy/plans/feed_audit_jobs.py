@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.operators.mapping import OutCol
+from canopy.operators.periods import continuous_spans
 from canopy.plans import enrollment as E
 from canopy.plans.extract_jobs import EXTRACT_GROUP, rule_book, source_rows
 from canopy.plans.feed_jobs import FEED, SOURCE, deliveries
+from canopy.plans.period_jobs import COMPONENT, covered_days
 
 POLICY = list(E.POLICY_KEYS)
 
 #: Stands for the snapshot where a policy's content is named by the day since which it holds.
 SNAPSHOT = -(1 << 31)
 
+#: Stands for the last day of what still holds after the whole feed.
+FOREVER = (1 << 31) - 2
+
 
 def policy_days(feed: DataFrame) -> DataFrame:
     """One row per policy and day on which it got deliveries: ``day``, ``winner`` and the content ``before`` and ``after`` it.
@@ -32,6 +37,12 @@ def policy_days(feed: DataFrame) -> DataFrame:
     return days.select(*POLICY, "day", "winner", F.coalesce(F.lag("after").over(history), F.lit(SNAPSHOT)).alias("before"), "after")
 
 
+def delivered_contents(feed: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of every delivery that won on some day, with that day as ``content`` (see ``policy_days``)."""
+    winners = days.where("day = after").select(*POLICY, "winner.*", F.col("after").alias("content")).where(F.col(FEED.kind) == FEED.full)
+    return feed.join(winners, [*POLICY, FEED.id, FEED.sent, FEED.kind]).select("content", *SOURCE).distinct()
+
+
 def extract_by_delivery_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every policy delivered on a day, its distinct extract rows with their copies before and after that day.
 
@@ -40,11 +51,9 @@ def extract_by_delivery_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = deliveries(spark, data_dir)
     days = policy_days(feed)
-    winners = days.where("day = after").select(*POLICY, "winner.*", F.col("after").alias("content")).where(F.col(FEED.kind) == FEED.full)
-    delivered = feed.join(winners, [*POLICY, FEED.id, FEED.sent, FEED.kind]).select("content", *SOURCE).distinct()
     snapshot = source_rows(spark, data_dir).join(days.select(*POLICY), POLICY, "left_semi").select(F.lit(SNAPSHOT).alias("content"), *SOURCE)
 
-    records = E.records_per_delivery(snapshot.unionByName(delivered), "content")
+    records = E.records_per_delivery(snapshot.unionByName(delivered_contents(feed, days)), "content")
     ruled = E.apply_rules(records, E.rules_from_table(rule_book(spark, data_dir), records), EXTRACT_GROUP)
     key = [OutCol("content", "policy", "content"), OutCol("sub_id", "policy", "subscriberID"), OutCol("corp_ent_cd", "policy", "corporationEntityCode")]
     rows = E.leaf_columns(ruled, key + E.EXTRACT_LAYOUT)
@@ -56,3 +65,30 @@ def extract_by_delivery_day(spark: SparkSession, data_dir: str) -> DataFrame:
     held = days.select(*POLICY, "day", F.inline(sides)).join(rows, [*POLICY, "content"])
     counted = held.groupBy("day", *POLICY, *E.EXTRACT_COLUMNS).agg(F.sum("is_before").alias("copies_before"), F.sum("is_after").alias("copies_after"))
     return counted.select(F.date_from_unix_date("day").alias("received_date"), *POLICY, *E.EXTRACT_COLUMNS, "copies_before", "copies_after")
+
+
+def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coverage span that was ever known, and the days from and to which it was.
+
+    A policy's content holds from the day its delivery won until the next one does.
+    The spans of each content are found once; equal spans of contents that follow
+    each other are joined, so a delivery that leaves a span alone doesn't cut it.
+    """
+    feed = deliveries(spark, data_dir)
+    days = policy_days(feed)
+    snapshot = source_rows(spark, data_dir).select(F.lit(SNAPSHOT).alias("content"), *SOURCE)
+    rows = covered_days(snapshot.unionByName(delivered_contents(feed, days)), "content")
+    spans = continuous_spans(rows, ["content", *COMPONENT], "first", "last")
+
+    changes = days.where("day = after").select(*POLICY, F.col("after").alias("content")).unionByName(days.select(*POLICY, F.lit(SNAPSHOT).alias("content")).distinct())
+    until = F.lead("content").over(Window.partitionBy(*POLICY).orderBy("content")) - 1
+    held = changes.withColumn("until", F.coalesce(until, F.lit(FOREVER)))
+    known = spans.join(held, [*POLICY, "content"], "left").withColumn("until", F.coalesce("until", F.lit(FOREVER)))  # without deliveries: the snapshot, for good
+    runs = continuous_spans(known.select(*COMPONENT, "first", "last", "content", "until"), [*COMPONENT, "first", "last"], "content", "until")
+    return runs.select(
+        *COMPONENT,
+        F.date_from_unix_date("first").alias("span_start"),
+        F.date_from_unix_date("last").alias("span_end"),
+        F.when(F.col("content") != SNAPSHOT, F.date_from_unix_date("content")).alias("known_from"),
+        F.when(F.col("until") != FOREVER, F.date_from_unix_date("until")).alias("known_to"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.scalar import valid_date
-from canopy.operators.periods import continuous_spans, covered_counts
+from canopy.operators.periods import continuous_spans, covered_counts, overlaps
 from canopy.plans import enrollment as E
 from canopy.plans.extract_jobs import source_rows
 
@@ -31,10 +31,14 @@ def is_usable() -> Column:
     return F.coalesce(F.col("mbr_nbr").isNotNull() & (_start() <= _end()), F.lit(False))
 
 
+def covered_days(rows: DataFrame, *keep: str) -> DataFrame:
+    """The usable periods of enrollment rows as day numbers ``first`` and ``last``, with the member, component and ``keep``."""
+    return rows.where(is_usable()).select(*keep, *COMPONENT, F.unix_date(_start()).alias("first"), F.unix_date(_end()).alias("last"))
+
+
 def member_coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous coverage of each member and component, with the days without coverage before each span."""
-    rows = source_rows(spark, data_dir).where(is_usable())
-    days = rows.select(*COMPONENT, F.unix_date(_start()).alias("first"), F.unix_date(_end()).alias("last"))
+    days = covered_days(source_rows(spark, data_dir))
     spans = continuous_spans(days, COMPONENT, "first", "last")
     before = F.lag("last").over(Window.partitionBy(*COMPONENT).orderBy("first"))
     return spans.select(
@@ -74,3 +78,15 @@ def member_months(spark: SparkSession, data_dir: str, first: tuple[int, int] = F
     counts = covered_counts(spans, ["grp_nbr"], "first", "last", "unit", "members")
     day = F.make_date(F.floor(F.col("unit") / 12).cast("int"), F.col("unit") % 12 + 1, F.lit(1))
     return counts.select(day.alias("month"), "grp_nbr", "members")
+
+
+def dual_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which several employer groups cover one member for the same component, so that a benefit could be paid twice."""
+    days = covered_days(source_rows(spark, data_dir).where("grp_nbr IS NOT NULL"), "grp_nbr")
+    return overlaps(days, COMPONENT, "grp_nbr", "first", "last").select(
+        *COMPONENT,
+        F.date_from_unix_date("first").alias("overlap_start"),
+        F.date_from_unix_date("last").alias("overlap_end"),
+        F.col("members").alias("groups"),
+        (F.col("last") - F.col("first") + 1).alias("days"),
+    )

@@ -1,6 +1,6 @@
 WITH d AS (
-  SELECT delivery_id, min(sent_at) AS sent_at, min(received_at) AS received_at, min(sub_id) AS sub_id, min(corp_ent_cd) AS corp_ent_cd
-  FROM enrollment_deliveries GROUP BY delivery_id
+  SELECT delivery_id, sent_at, received_at, sub_id, corp_ent_cd FROM enrollment_deliveries
+  QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY sent_at, change_kind, sub_id, corp_ent_cd, received_at) = 1
 ),
 pairs AS (
   SELECT a.delivery_id, a.sub_id, a.corp_ent_cd, a.sent_at, a.received_at, b.delivery_id AS newer_id, b.sent_at AS newer_sent

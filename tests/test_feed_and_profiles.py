@@ -7,6 +7,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from canopy.plans import enrollment as E
@@ -142,15 +143,16 @@ def test_size_quantiles_within_rank_error(spark):
         assert lo <= row[name] <= hi
 
 
-def test_lag_quantiles_within_rank_error(spark):
-    d = folder("sf0.01")
+@pytest.mark.parametrize("scale", [s for s in ("sf0.01", "odd") if os.path.isdir(folder(s))])
+def test_lag_quantiles_within_rank_error(spark, scale):
+    d = folder(scale)
     got = {r["change_kind"]: r for r in feed_jobs.delivery_lag_profile(spark, d).collect()}
-    per = feed_jobs.deliveries(spark, d).groupBy("delivery_id").agg(
-        F.min("change_kind").alias("k"),
-        ((F.unix_micros(F.min("received_at")) - F.unix_micros(F.min("sent_at"))) / 1e6).alias("lag"),
-    ).collect()
-    for kind in {r["k"] for r in per}:
-        lags = [r["lag"] for r in per if r["k"] == kind]
+    headers = feed_jobs.deliveries(spark, d).select("delivery_id", "sent_at", "change_kind", "sub_id", "corp_ent_cd", "received_at").distinct().collect()
+    first = {}
+    for r in sorted(map(tuple, headers)):  # a reused id counts with the delivery sent first
+        first.setdefault(r[0], (r[2], (r[5] - r[1]).total_seconds()))
+    for kind in {k for k, _ in first.values()}:
+        lags = [lag for k, lag in first.values() if k == kind]
         g = got[kind]
         assert g["deliveries"] == len(lags) and abs(g["max_lag"] - max(lags)) < 1e-6
         for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):

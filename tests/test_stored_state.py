@@ -70,3 +70,32 @@ def test_merge_compares_stamps_without_reading_entities(spark):
     store = feed_jobs.seed_policy_store(spark, d, scratch() + "/store")
     plan = store.versions([3]).groupBy(*store.keys).agg(F.max(store._stamp()))._jdf.queryExecution().executedPlan().toString()
     assert "members" not in plan.split("ReadSchema")[1] and "key_bucket" in plan.split("PartitionFilters")[1]
+
+
+def test_large_buckets_are_written_by_several_tasks(spark):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.shuffle.partitions")}
+    path = scratch() + "/store"
+    try:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20000")
+        store = EntityStore(spark, path, ["k"], buckets=2)
+        store.seed(spark.range(100_000).repartition(8).selectExpr("cast(id as string) k", "xxhash64(id) v"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = spark.read.parquet(path + "/000000/entities").inputFiles()
+    tasks = {os.path.basename(f).split("-")[1] for f in files}  # part-<task>-...
+    assert len(tasks) > 2 and store.current().count() == 100_000
+
+
+def test_compaction_can_raise_the_number_of_buckets(spark):
+    d = data_dir("sf0.001")
+    want = spark_rows(feed_jobs.policy_upsert(spark, d))
+    store = feed_jobs.seed_policy_store(spark, d, scratch() + "/store")
+    first, *rest = thirds(spark)
+    feed_jobs.merge_feed(store, first)
+    store.compact(buckets=50)
+    again = EntityStore(spark, store.path, store.keys)  # opened anew, it knows its buckets
+    assert again.stored_buckets() == 50 and again.versions().select("key_bucket").distinct().count() > 16
+    for part in rest:
+        feed_jobs.merge_feed(again, part)
+    assert spark_rows(feed_jobs.stored_policies(again)) == want

@@ -30,7 +30,7 @@ def _digest(row: Column) -> list[Column]:
     return [F.count("*").alias("n"), F.sum(F.pmod(row, F.lit((1 << 61) - 1)).cast("decimal(38,0)")).alias("digest")]
 
 
-def store_extract(rows: DataFrame, path: str, ranges: int = 256) -> None:
+def store_extract(rows: DataFrame, path: str, ranges: int = 64) -> None:
     """Replace ``path`` with the rows (policy key and extract columns), and the digests of their policies and ranges.
 
     Extracts to be compared need the same number of ``ranges``; take more for larger ones.

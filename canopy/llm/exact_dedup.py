@@ -23,6 +23,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+#: A group of copies is dealt over up to so many parts, one for each so many rows.
+PARTS, PART_ROWS = 16, 100
+
 
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null is empty."""
@@ -67,13 +70,18 @@ def remember(spark: SparkSession, folder: str) -> DataFrame:
 def duplicates(spark: SparkSession, folder: str, text_column: str = "text") -> DataFrame:
     """Every landed row with ``keep_id``, ``keep_place`` and ``copies`` of its group of equal texts."""
     groups = remember(spark, folder)
-    landed = spark.read.parquet(f"{folder}/landed")
-    hits = landed.select("digest", "id", "place", normalised(F.col("row")[text_column]).alias("text")).join(groups.where("copies > 1"), "digest")
-    hits.select("digest", "id", "place", "text", "keep_place").write.mode("overwrite").parquet(f"{folder}/hits")
+    landed = spark.read.parquet(f"{folder}/landed").withColumn("_part", F.pmod(F.xxhash64("place"), F.lit(PARTS)))
+    # Only groups with copies are looked up, by digest and part, so that a large group is dealt over many tasks.
+    repeated = groups.where("copies > 1").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    hits = landed.select("digest", "_part", "id", "place", normalised(F.col("row")[text_column]).alias("text")).join(repeated, ["digest", "_part"])
+    share = F.least(F.lit(PARTS), F.ceil(F.col("copies") / PART_ROWS)).cast("long")
+    hits.select("digest", "id", "place", "text", "keep_place", share.alias("parts"), F.pmod("_part", share).alias("part")).write.mode("overwrite").parquet(f"{folder}/hits")
     hits = spark.read.parquet(f"{folder}/hits")
-    first = hits.where("place = keep_place").select("digest", F.col("text").alias("first_text"))
-    mixed = hits.join(first, "digest").where("text <> first_text").select("digest").distinct()
-    found = landed.join(groups, "digest")
+    # The text that stays is sent to every part of its group; small groups have one.
+    first = hits.where("place = keep_place").select("digest", F.col("text").alias("first_text"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    mixed = hits.join(first, ["digest", "part"]).where("text <> first_text").select("digest").distinct()
+    alone = F.col("copies").isNull()
+    found = landed.join(repeated, ["digest", "_part"], "left").drop("_part").withColumns({"keep_id": F.when(alone, F.col("id")).otherwise(F.col("keep_id")), "keep_place": F.coalesce("keep_place", "place"), "copies": F.coalesce("copies", F.lit(1).cast("long"))})
     if mixed.isEmpty():
         return found
     # Different texts share a digest: their rows are grouped by the texts themselves.

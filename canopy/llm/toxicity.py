@@ -39,10 +39,7 @@ DISGUISES = str.maketrans("013457@$!*", "oieastasi*")
 #: Documents of each label that the model is fitted on, at most.
 SAMPLE = 4000
 
-#: Documents of each label that the trees and their calibration need each, at least, to learn from documents of their own.
-LEAST = 5
-
-#: Parts that a smaller sample is dealt into.
+#: Parts that the sample is dealt into.
 CROSS = 4
 
 #: Letters of the stems that are learned, how many documents must have one, how many times as frequent
@@ -138,44 +135,26 @@ def scorer(text: str, stems: dict[str, float], trees: GBTClassificationModel, un
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, key: str = "doc_id", text: str = "text") -> Callable[[DataFrame, str], DataFrame]:
     """Fit on up to ``SAMPLE`` labelled documents of each kind; return a function that adds a score.
 
-    ``usable`` is a condition on the columns of ``labels``. The sample is split:
-    half for the stems, a quarter each for the trees and for their calibration.
-    If a quarter has fewer than ``LEAST`` of a label, all three learn from the whole
-    sample instead (``fit_crosswise``). The returned function takes a DataFrame with
-    a text column ``text`` and the name of the new column: a probability from 0 to 1.
-    """
-    spark = docs.sparkSession
-    path = work_dir(spark, "toxicity")
-    labelled_sample(docs, labels, "toxic", SAMPLE, usable, key, text).withColumn("part", F.pmod(F.xxhash64("key", F.lit("part")), F.lit(4))).write.parquet(path)
-    sample = spark.read.parquet(path)
-    kinds = [r["count"] for r in sample.where("part >= 2").groupBy("part", "label").count().collect()]
-    if len(kinds) < 4 or min(kinds) < LEAST:
-        return fit_crosswise(sample, text)
-    stems = learn_stems(sample.where("part < 2"))
-    train = described(sample.where("part >= 2"), "text", stems).select("part", "label", "weight", "_vector").coalesce(2).cache()
-    trees = boosted(train.where("part = 2"))
-    model = scorer(text, stems, trees, margins(trees, train.where("part = 3")))
-    train.unpersist()
-    return model
-
-
-def fit_crosswise(sample: DataFrame, text: str) -> Callable[[DataFrame, str], DataFrame]:
-    """Fit stems, trees and calibration on all of a sample with few documents of a label.
-
-    The sample is dealt into ``CROSS`` parts with equal shares of each label. The
-    trees learn from documents described by the stems of the other parts, and the
-    calibration from margins given by the trees of the other parts. That takes two
-    documents of each label; without them a text with a known insult scores 1, any other 0.
+    ``usable`` is a condition on the columns of ``labels``. The sample is dealt into
+    ``CROSS`` parts with equal shares of each label. The trees learn from documents
+    described by the stems of the other parts, and the calibration from margins given
+    by the trees of the other parts, so every document serves all three and none is
+    judged by what was learned from it. That takes two documents of each label;
+    without them a text with a known insult scores 1, any other 0. The returned
+    function takes a DataFrame with a text column ``text`` and the name of the new
+    column: a probability from 0 to 1.
     """
-    place = F.dense_rank().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
-    sample = sample.withColumn("place", place).withColumn("part", F.col("place") % CROSS).cache()
+    path = work_dir(docs.sparkSession, "toxicity")
+    labelled_sample(docs, labels, "toxic", SAMPLE, usable, key, text).write.parquet(path)
+    place = F.dense_rank().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))  # at most twice SAMPLE rows
+    sample = docs.sparkSession.read.parquet(path).withColumn("place", place).withColumn("part", F.col("place") % CROSS).cache()
     kinds = [r["documents"] for r in sample.groupBy("label").agg(F.max("place").alias("documents")).collect()]
     if len(kinds) < 2 or min(kinds) < 2:
         sample.unpersist()
         return lambda rows, name: described(rows, text, {}).withColumn(name, F.when(vector_to_array("_vector")[FEATURES.index("any_insult")] > 0, 1.0).otherwise(0.0)).drop("_vector")
     parts = [(F.col("part") == i, F.col("part") != i) for i in range(CROSS)]
     train = reduce(DataFrame.unionByName, [described(sample.where(own), "text", learn_stems(sample.where(others))) for own, others in parts])
-    train = train.select("part", "label", "weight", "_vector").coalesce(1).cache()
+    train = train.select("part", "label", "weight", "_vector").coalesce(2).cache()
     unseen = reduce(DataFrame.unionByName, [margins(boosted(train.where(others)), train.where(own)) for own, others in parts])
     model = scorer(text, learn_stems(sample), boosted(train), unseen)
     train.unpersist()

@@ -184,6 +184,23 @@ def test_exact_duplicates_keep_one_row_of_each_text(docs):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_copies_are_dealt_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "PART_ROWS", 10)
+    rows = [(i, "one  text" if i % 2 else "one text") for i in range(2, 500)] + [(1, "alone"), (600, "a pair"), (601, "a pair")]
+    got = {r["id"]: (r["keep_id"], r["copies"], r["kept"]) for r in exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: (2, 498, i == 2) for i in range(2, 500)} | {1: (1, 1, True), 600: (600, 2, True), 601: (600, 2, False)}
+
+
+def test_toxicity_features_of_plain_sentences():
+    """Made-up insults: one plain, one disguised, each near a second person."""
+    text, words = "You are an idiot! The 1d1ot left.", 7
+    marks, capitals = text.count("!") / len(text), sum(map(str.isupper, text)) / len(text)
+    assert toxicity.describe(text, {}) == (2 / words, 0, 0, 2 / words, 1 / words, capitals, marks, 2)
+    stem = {"calm": 3.0}
+    assert toxicity.describe("Calm days, you", stem) == (0, 3 / 3, 1 / 3, 1 / 3, 0, 1 / 14, 0, 0)
+    assert set(toxicity.describe(None, stem)) == set(toxicity.describe("", stem)) == {0}
+
+
 def test_state_remembers_earlier_documents_and_tells_colliding_texts_apart(spark, tmp_path):
     rows = [(5, "aa"), (3, "bb"), (4, "aa"), (9, "ccc"), (2, "bb"), (1, "aa")]
     for part in (rows[:3], rows[3:]):

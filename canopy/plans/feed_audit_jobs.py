@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.operators.mapping import OutCol
@@ -67,6 +67,39 @@ def extract_by_delivery_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(F.date_from_unix_date("day").alias("received_date"), *POLICY, *E.EXTRACT_COLUMNS, "copies_before", "copies_after")
 
 
+def _values(*columns: str) -> Column:
+    """The distinct combinations of the columns in a group, nulls included, in an order that makes equal sets equal."""
+    return F.array_sort(F.collect_set(F.struct(*columns)))
+
+
+def member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members that each day's deliveries added to a policy, removed from it or changed, with the changed fields.
+
+    A member is a member number within a policy; rows without one are left out.
+    Fields are compared as sets of values over the member's rows, so neither
+    repeated rows nor their order make a change. Each content of a policy is
+    summed up once, however many days it is compared on.
+    """
+    feed = deliveries(spark, data_dir)
+    days = policy_days(feed)
+    changed = days.where("before <> after").select(*POLICY, "day", "before", "after")
+    snapshot = source_rows(spark, data_dir).join(changed.select(*POLICY), POLICY, "left_semi").select(F.lit(SNAPSHOT).alias("content"), *SOURCE)
+    rows = snapshot.unionByName(delivered_contents(feed, days)).where("mbr_nbr is not null")
+
+    fields = {c: _values(c) for c in SOURCE if c in E.MEMBER_COLUMNS and c != "mbr_nbr"} | {"coverages": _values(*E.COVERAGE_COLUMNS)}
+    members = rows.groupBy(*POLICY, "content", "mbr_nbr").agg(F.struct(*(v.alias(c) for c, v in fields.items())).alias("held"))
+
+    sides = F.inline(F.array(*(F.struct(F.col(c).alias("content"), F.lit(c).alias("side")) for c in ("before", "after"))))
+    compared = changed.select(*POLICY, "day", sides).join(members, [*POLICY, "content"]).groupBy("day", *POLICY, "mbr_nbr")
+    compared = compared.agg(*(F.first(F.when(F.col("side") == c, F.col("held")), ignorenulls=True).alias(c) for c in ("before", "after")))
+
+    both = F.col("before").isNotNull() & F.col("after").isNotNull()
+    differing = F.array_compact(F.array(*(F.when(both & (F.col("before")[c] != F.col("after")[c]), F.lit(c)) for c in fields)))
+    change = F.when(both, "changed").when(F.col("after").isNotNull(), "added").otherwise("removed")
+    found = compared.select(F.date_from_unix_date("day").alias("received_date"), *POLICY, "mbr_nbr", change.alias("change"), differing.alias("changed_fields"))
+    return found.where((F.col("change") != "changed") | (F.size("changed_fields") > 0))
+
+
 def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coverage span that was ever known, and the days from and to which it was.
 

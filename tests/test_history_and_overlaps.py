@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +49,50 @@ def test_history_gives_what_was_known_on_any_day(spark, folder):
     assert any(h[6] for h in history) and any(h[7] for h in history)
 
 
+@pytest.mark.parametrize("folder", folders(), ids=lambda f: f.rsplit("/", 1)[1])
+def test_member_changes_equal_comparing_the_rows_of_every_day(spark, folder):
+    feed = [r.asDict() for r in feed_jobs.deliveries(spark, folder).collect()]
+
+    def policy(r):
+        return r["sub_id"], r["corp_ent_cd"]
+
+    snapshot, sent = defaultdict(list), defaultdict(list)
+    for r in source_rows(spark, folder).collect():
+        snapshot[policy(r)].append(r.asDict())
+    for r in feed:
+        sent[policy(r), r["sent_at"], r["delivery_id"], r["change_kind"]].append(r)
+    received = defaultdict(list)
+    for delivery, rows in sent.items():
+        received[delivery[0]].append((min(r["received_at"] for r in rows).date(), delivery[1:]))
+
+    def held(rows):
+        members = defaultdict(lambda: defaultdict(set))
+        for r in rows:
+            if r["mbr_nbr"] is not None:
+                for c in fields:
+                    members[r["mbr_nbr"]][c].add(r[c])
+                members[r["mbr_nbr"]]["coverages"].add(tuple(r[c] for c in coverage))
+        return members
+
+    fields = ["lst_nm", "fst_nm", "mid_nm", "dob", "relshp_cd", "gndr_cd", "postl_addr_ln_1_nm", "postl_addr_ln_2_nm", "cty_nm", "st_cd", "zip_cd", "hom_phn_nbr"]
+    coverage = ["grp_nbr", "plcy_fam_compnt_cd", "covrg_eff_dt", "covrg_end_dt", "pd_thru_dt", "sect_nbr"]
+    want = []
+    for key, arrivals in received.items():
+        before = held(snapshot[key])
+        for day in sorted({d for d, _ in arrivals}):
+            best = max(delivery for d, delivery in arrivals if d <= day)
+            after = held(sent[key, *best] if best[2] == "FULL" else [])
+            for number in before.keys() | after.keys():
+                if number in before and number in after:
+                    differing = tuple(c for c in [*fields, "coverages"] if before[number][c] != after[number][c])
+                    want += [(day, *key, number, "changed", differing)] if differing else []
+                else:
+                    want.append((day, *key, number, "added" if number in after else "removed", ()))
+            before = after
+    got = [(*r[:5], tuple(r[5])) for r in feed_audit_jobs.member_changes(spark, folder).collect()]
+    assert Counter(got) == Counter(want) and {r[4] for r in got} == {"added", "removed", "changed"}
+
+
 def test_members_of_ranges_come_from_stored_days(spark, tmp_path):
     folder, store = data_dir("sf0.01"), f"{tmp_path}/days"
     feed = feed_jobs.deliveries(spark, folder)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from canopy.llm.numbering import numbered
 
-#: Parts in which documents of one source and about one size are numbered.
-PARTS = 64
+#: Documents of one source and about one size are numbered in parts: one for so many rows of the table, but not fewer than this.
+PART_ROWS, LEAST_PARTS = 1_000_000, 64
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -51,13 +51,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     row a source in the window that sets the targets.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = docs.select(F.struct(*keep).alias("row"), F.col(source).alias("source"), size.alias("size"), F.xxhash64(key).alias("hash"))
-    rows = rows.withColumns({"class": F.floor(F.log2(F.col("size") + 1) * 4), "part": F.pmod("hash", F.lit(PARTS))})
+    parts = max(LEAST_PARTS, docs.count() // PART_ROWS)
+    rows = docs.select(F.struct(*keep).alias("row"), F.col(source).alias("source"), size.alias("size"), F.xxhash64(key, text).alias("hash"))
+    rows = rows.withColumns({"class": F.floor(F.log2(F.col("size") + 1) * 4), "part": F.pmod("hash", F.lit(parts))})
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    placed = numbered(rows, "source", ["class", "part"], [F.col("size"), F.col("hash")], "place")
-    targets = targets.withColumnRenamed("source", "_source")
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    targets = targets.select("source", "source_size", "target", offset.alias("offset"), each.alias("each"))
+    placed = numbered(rows, "source", ["class", "part"], [F.col("size"), F.col("hash")], "place", targets)
     crossed = F.floor((F.col("place") + 1) * F.col("each") + F.col("offset")) - F.floor(F.col("place") * F.col("each") + F.col("offset"))
-    joined = placed.join(targets, placed["source"].eqNullSafe(targets["_source"])).withColumns({"offset": offset, "each": each})
-    return joined.select("row", "size", "source_size", "target", crossed.cast("long").alias("copies"))
+    return placed.select("row", "size", "source_size", "target", crossed.cast("long").alias("copies"))

@@ -8,12 +8,17 @@ everything (its covering radius). A fingerprint goes to every anchor within 4
 bits of its part, the radius plus the difference allowed there. The anchor within
 3 bits is its home; whoever is one bit away from it there is at that anchor too,
 so comparing what is at home at an anchor with all that came to it misses nothing.
+
+An anchor with very many fingerprints is divided into cells. The bits outside the
+anchor's part are cut into two pieces more than the bits that may differ, so two
+pieces of any linked fingerprints are equal, and they meet in the cell of these two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -35,7 +40,7 @@ PARTS = ((0, 21), (21, 21), (42, 22))
 #: Fingerprints that differ in more bits may differ by two in every part.
 MOST_DISTANCE = 5
 
-#: Fingerprints compared by one task at a time; a fuller anchor is split into blocks of this size.
+#: Fingerprints compared by one task at a time; a fuller anchor or cell is split into blocks of this size.
 BLOCK = 20_000
 
 
@@ -108,28 +113,55 @@ def joined(home: np.ndarray, bits: np.ndarray, distance: int) -> Iterator[tuple[
         yield int(bits[i]), int(bits[group[i]])
 
 
-def links(nodes: DataFrame, distance: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect every two fingerprints within ``distance`` bits, directly or through others."""
+def cells(distance: int) -> Column:
+    """The cells in which fingerprints at one anchor meet: for each two pieces, their bits."""
+    found = F.lit(None)
+    for k, (first, width) in enumerate(PARTS):
+        outside = [b for b in range(64) if not first <= b < first + width]
+        pieces = [sum(1 << b for b in outside[i :: distance + 2]) for i in range(distance + 2)]
+        masks = [int(np.uint64(a | b).view(np.int64)) for a, b in combinations(pieces, 2)]
+        of_part = F.array(*(F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(mask).cast("long"))) for i, mask in enumerate(masks)))
+        found = F.when(F.shiftright("anchor", LENGTH - CHECK_BITS) == k, of_part).otherwise(found)
+    return found
+
+
+def links(nodes: DataFrame, distance: int, block: int = BLOCK) -> DataFrame:
+    """Links (``a``, ``b``) that connect every two fingerprints within ``distance`` bits, directly or through others.
+
+    An anchor is divided into cells if it has so many fingerprints that splitting
+    it into blocks would copy each of them more often.
+    """
     if not 0 <= distance <= MOST_DISTANCE:
         raise ValueError(f"distance must be from 0 to {MOST_DISTANCE}")
-    placed = at_anchors(nodes)
+    placed, copies = at_anchors(nodes), comb(distance + 2, 2)
     # A row for each of the 12,288 anchors at most.
-    blocks = placed.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = [(r["anchor"], r["count"]) for r in placed.groupBy("anchor").count().collect()]
+    blocks = nodes.sparkSession.createDataFrame([(anchor, -(-n // block)) for anchor, n in sizes], "anchor int, blocks int")
+    known = placed.join(F.broadcast(blocks), "anchor")
+    found = compared(known.where(F.col("blocks") <= copies).withColumn("cell", F.lit(0).cast("long")), distance)
+    if any(n > copies * block for _, n in sizes):
+        dealt = known.where(F.col("blocks") > copies).select("anchor", F.explode(cells(distance)).alias("cell"), "home", "bits")
+        full = dealt.groupBy("anchor", "cell").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+        found = found.unionByName(compared(dealt.join(full, ["anchor", "cell"]), distance))
+    return found
+
+
+def compared(placed: DataFrame, distance: int) -> DataFrame:
+    """Links among the fingerprints of each ``anchor`` and ``cell``, every two of its ``blocks`` apart."""
     own = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = placed.join(F.broadcast(blocks), "anchor").select("anchor", "home", "bits", own.alias("own"), other.alias("other"))
-    dealt = dealt.select("anchor", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "home", "bits")
+    dealt = placed.select("anchor", "cell", "home", "bits", own.alias("own"), other.alias("other"))
+    dealt = dealt.select("anchor", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "home", "bits")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple[int, int]]:
             held: list[np.ndarray] = []  # columns of the last group, which may go on in the next batch
             for batch in batches:
                 columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
                 if held:
                     columns = [np.concatenate(x) for x in zip(held, columns, strict=True)]
-                anchor, i, j = columns[:3]
-                cuts = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(i) != 0) | (np.diff(j) != 0)) + 1
+                cuts = np.flatnonzero(np.any([x[1:] != x[:-1] for x in columns[:4]], axis=0)) + 1
                 for start, end in zip([0, *cuts[:-1]], cuts, strict=False):
                     yield from group(columns, start, end)
                 held = [c[cuts[-1] if len(cuts) else 0 :] for c in columns]
@@ -137,11 +169,12 @@ def links(nodes: DataFrame, distance: int) -> DataFrame:
                 yield from group(held, 0, len(held[0]))
 
         def group(columns: list[np.ndarray], start: int, end: int) -> Iterator[tuple[int, int]]:
-            return joined(columns[3][start:end], columns[4][start:end], distance)
+            return joined(columns[4][start:end], columns[5][start:end], distance)
 
         yield from batches_of(found(), schema)
 
-    return dealt.repartition("anchor", "i", "j").sortWithinPartitions("anchor", "i", "j").mapInArrow(compared, "a long, b long")
+    together = ["anchor", "cell", "i", "j"]
+    return dealt.repartition(*together).sortWithinPartitions(*together).mapInArrow(linked, "a long, b long")
 
 
 def fingerprinted(docs: DataFrame, width: int, distance: int, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:

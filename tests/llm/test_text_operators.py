@@ -10,6 +10,8 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
+from math import comb
 
 import numpy as np
 import pytest
@@ -142,6 +144,39 @@ def test_near_duplicates_match_comparing_everything(spark, docs):
     assert simhash.near_duplicates(docs.limit(0), 4, 4).count() == 0
 
 
+@pytest.mark.parametrize("distance", [0, 4, 5])
+def test_full_anchors_lose_no_link(spark, distance):
+    draw = random.Random(distance)
+    centers, prints = [draw.getrandbits(64) for _ in range(40)], set()
+    for center in centers:
+        for _ in range(60):
+            found = center
+            for _ in range(draw.randint(0, 9)):
+                found ^= 1 << draw.randrange(64)
+            prints.add(found - (found >> 63 << 64))
+    nodes, order = spark.createDataFrame([(p,) for p in prints], "bits long").repartition(4), np.array(sorted(prints))
+    copies = comb(distance + 2, 2)
+    assert simhash.at_anchors(nodes).groupBy("anchor").count().where(F.col("count") > 2 * copies).count()  # divided into cells with blocks of 2
+
+    def groups(pairs):
+        leader = {p: p for p in prints}
+
+        def top(p):
+            while leader[p] != p:
+                p = leader[p]
+            return p
+
+        for a, b in pairs:
+            assert (a ^ b) % 2**64
+            leader[max(top(a), top(b))] = min(top(a), top(b))
+        return {p: top(p) for p in prints}
+
+    near = ((int(order[i]), int(q)) for i in range(len(order)) for q in order[i + 1 :][np.bitwise_count(order[i + 1 :].view(np.uint64) ^ order[i : i + 1].view(np.uint64)) <= distance])
+    want = groups(near)
+    for block in (2, simhash.BLOCK):
+        assert groups((r["a"], r["b"]) for r in simhash.links(nodes, distance, block).collect()) == want
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark, docs):
     rows = [(20, words(300, 1), "a", None, None), (21, words(200, 8), "a", None, None), (20, words(200, 9), "a", "other text, same id", None)]
     rows += [(None, words(200, 9) + " x", None, None, None), (None, words(100, 5), None, None, None), (None, words(100, 5), None, "copy", None)]
@@ -237,6 +272,33 @@ def test_mix_reaches_targets_in_whole_copies(spark, docs):
     assert mixing.mix(docs).count() == len(ROWS) and mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_moves_texts_once(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        lines = mixing.mix(spark.read.parquet(f"{tmp_path}/docs"))._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = [line for line, below in pairwise(lines) if "Exchange" in line and re.search(r"\brow#|AS row#", below)]
+    assert len(moved) == 1, "\n".join(lines)
+    assert not any("Filter" in line and "regexp" in line for line in lines)  # words are counted once
+
+
+def test_jump_hash_equals_jumping_key_by_key():
+    def shard(key, shards):
+        at, ahead = -1, 0
+        while ahead < shards:
+            at = ahead
+            key = (key * 2862933555777941757 + 1) % 2**64
+            ahead = int((at + 1) * (2**31 / ((key >> 33) + 1)))
+        return at
+
+    keys = [0, 1, 2**64 - 1, *(random.Random(2).getrandbits(64) for _ in range(3000))]
+    for shards in (1, 2, 40, 1000):
+        assert sharding.jump_hash(np.array(keys, np.uint64), shards).tolist() == [shard(k, shards) for k in keys]
+
+
 def test_jump_hash_moves_rows_only_to_the_new_shard(docs):
     keys = np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64)
     before = sharding.jump_hash(keys, 1)

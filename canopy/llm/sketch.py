@@ -62,14 +62,23 @@ def containment(a: str | None, b: str | None) -> float | None:
     return len(np.intersect1d(hashes_a, hashes_b, assume_unique=True)) / least if least else 0.0
 
 
-def fingerprint_of(text: Column) -> Column:
-    """Fingerprint of a text column; null counts as empty."""
+def fingerprints_of(**texts: Column) -> Column:
+    """A struct with the fingerprint of each text column under the name given for it; null counts as empty.
 
-    @F.pandas_udf("string")
-    def made(texts: pd.Series) -> pd.Series:
-        return texts.map(sketch)
-
-    return made(F.coalesce(text, F.lit("")))
+    A text that also stands in the row before, in any of the columns, is not read again.
+    """
+    names = list(texts)
+
+    @F.pandas_udf(", ".join(f"{name} string" for name in names))
+    def made(rows: pd.DataFrame) -> pd.DataFrame:
+        known: dict[str, str] = {}
+        found = []
+        for row in rows.itertuples(index=False, name=None):
+            known = {text: known.get(text) or sketch(text) for text in row}
+            found.append([known[text] for text in row])
+        return pd.DataFrame(found, columns=names, dtype="str")
+
+    return made(F.struct(*(F.coalesce(text, F.lit("")).alias(name) for name, text in texts.items())))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -6,13 +6,17 @@ are described by how dense these words are, how close they stand to the second
 person, and by rates of capitals, punctuation and disguised spelling. Gradient-
 boosted trees turn this into a margin, and isotonic regression on documents that
 the trees have not seen turns the margin into a probability.
+
+The labelled sample is dealt into parts. Stems and trees that describe or judge
+a part of it are learned from the other parts, whatever the number of labels.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pandas as pd
@@ -23,6 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from canopy.llm.samples import fold, labelled_sample
 from canopy.session import work_dir
@@ -39,11 +44,8 @@ DISGUISES = str.maketrans("013457@$!*", "oieastasi*")
 #: Documents of each label that the model is fitted on, at most.
 SAMPLE = 4000
 
-#: Documents of each label that the trees and their calibration need each, at least, to learn from documents of their own.
-LEAST = 5
-
-#: Parts that a smaller sample is dealt into.
-CROSS = 4
+#: Parts that the sample is dealt into, each with an equal share of each label.
+PARTS = 4
 
 #: Letters of the stems that are learned, how many documents must have one, how many times as frequent
 #: it must be in toxic texts, and how many stems are kept at most.
@@ -83,40 +85,55 @@ def describe(text: str | None, stems: dict[str, float]) -> tuple[float, ...]:
     return insults / n, weight / n, strongest / n, near / n, disguised / n, capitals / length, marks / length, float(insults)
 
 
-def features_of(text: Column, stems: dict[str, float]) -> Column:
+def features_of(text: Column, part: Column, stems: dict[int, dict[str, float]]) -> Column:
+    """The features of a text, with the stems that ``stems`` holds for its part."""
+
     @F.pandas_udf(", ".join(f"{f} double" for f in FEATURES))
-    def made(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([describe(x, stems) for x in texts], columns=list(FEATURES), dtype="float64")
+    def made(texts: pd.Series, parts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([describe(x, stems.get(i, {})) for x, i in zip(texts, parts, strict=True)], columns=list(FEATURES), dtype="float64")
 
-    return made(text)
+    return made(text, part)
 
 
-def learn_stems(sample: DataFrame) -> dict[str, float]:
-    """Word beginnings that are over ``STEM_RATIO`` times as frequent in toxic texts as in clean ones, with the log of that ratio."""
+def learn_stems(sample: DataFrame) -> dict[int, dict[str, float]]:
+    """Word beginnings that are over ``STEM_RATIO`` times as frequent in toxic texts as in clean ones, with the log of that ratio.
+
+    Given for each part of the sample, learned from the other parts, and under
+    ``PARTS``, learned from all.
+    """
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        uses: dict[float, Counter] = {0.0: Counter(), 1.0: Counter()}
-        docs: dict[float, Counter] = {0.0: Counter(), 1.0: Counter()}
+        uses: dict[tuple, Counter] = defaultdict(Counter)
+        docs: dict[tuple, Counter] = defaultdict(Counter)
         for frame in frames:
-            for text, label in zip(frame["text"], frame["label"], strict=True):
+            for text, label, part in zip(frame["text"], frame["label"], frame["part"], strict=True):
                 found = Counter(w[:STEM] for w in WORD.findall(text.lower()))
-                uses[label].update(found)
-                docs[label].update(found.keys())
-        for label, stems in uses.items():
-            yield pd.DataFrame({"stem": list(stems), "toxic": label == 1, "uses": list(stems.values()), "docs": [docs[label][x] for x in stems]}).astype({"stem": "str", "uses": "int64", "docs": "int64"})
-
-    found = sample.select("text", "label").mapInPandas(counted, "stem string, toxic boolean, uses long, docs long").groupBy("stem")
-    toxic = F.sum(F.when(F.col("toxic"), F.col("uses")).otherwise(0))
-    found = found.agg(toxic.alias("toxic"), (F.sum("uses") - toxic).alias("clean"), F.sum(F.when(F.col("toxic"), F.col("docs")).otherwise(0)).alias("docs"))
-    uses = found.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
-    ratio = ((F.col("toxic") + 0.1) / ((uses["toxic"] or 0) + 1)) / ((F.col("clean") + 1) / ((uses["clean"] or 0) + 1))
-    found = found.where(F.col("docs") >= STEM_DOCS).select("stem", "toxic", ratio.alias("ratio")).where(F.col("ratio") > STEM_RATIO)
-    return {r["stem"]: math.log(r["ratio"]) for r in found.orderBy(F.col("toxic").desc(), "stem").limit(STEMS).collect()}
-
-
-def described(rows: DataFrame, text: str, stems: dict[str, float]) -> DataFrame:
+                uses[part, label].update(found)
+                docs[part, label].update(found.keys())
+        for (part, label), stems in uses.items():
+            made = {"part": part, "stem": list(stems), "toxic": label == 1, "uses": list(stems.values()), "docs": [docs[part, label][x] for x in stems]}
+            yield pd.DataFrame(made).astype({"part": "int32", "stem": "str", "uses": "int64", "docs": "int64"})
+
+    found = sample.select("text", "label", "part").mapInPandas(counted, "part int, stem string, toxic boolean, uses long, docs long")
+    learners = F.filter(F.sequence(F.lit(0), F.lit(PARTS)), lambda i: i != F.col("part"))
+
+    def total(column: str, toxic: bool) -> Column:
+        return F.sum(F.when(F.col("toxic") == toxic, F.col(column)).otherwise(0))
+
+    found = found.withColumn("learner", F.explode(learners)).groupBy("learner", "stem").agg(total("uses", True).alias("bad"), total("uses", False).alias("good"), total("docs", True).alias("docs"))
+    own = Window.partitionBy("learner")
+    ratio = ((F.col("bad") + 0.1) / (F.sum("bad").over(own) + 1)) / ((F.col("good") + 1) / (F.sum("good").over(own) + 1))
+    found = found.withColumn("ratio", ratio).where((F.col("docs") >= STEM_DOCS) & (F.col("ratio") > STEM_RATIO))
+    found = found.withColumn("place", F.row_number().over(own.orderBy(F.col("bad").desc(), "stem"))).where(F.col("place") <= STEMS)
+    out: dict[int, dict[str, float]] = defaultdict(dict)
+    for r in found.select("learner", "stem", "ratio").collect():
+        out[r["learner"]][r["stem"]] = math.log(r["ratio"])
+    return dict(out)
+
+
+def described(rows: DataFrame, text: str, part: Column, stems: dict[int, dict[str, float]]) -> DataFrame:
     """``rows`` with the features of the column ``text`` as ``_vector``."""
-    made = rows.withColumn("_features", features_of(F.col(text), stems))
+    made = rows.withColumn("_features", features_of(F.col(text), part, stems))
     made = made.withColumns({f"_{f}": F.col("_features")[f] for f in FEATURES}).drop("_features")
     return VectorAssembler(inputCols=[f"_{f}" for f in FEATURES], outputCol="_vector").transform(made).drop(*(f"_{f}" for f in FEATURES))
 
@@ -129,58 +146,34 @@ def margins(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return trees.transform(rows).withColumn("_margin", vector_to_array("rawPrediction")[1]).drop("rawPrediction", "probability", "prediction")
 
 
-def scorer(text: str, stems: dict[str, float], trees: GBTClassificationModel, unseen: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
-    """The function that ``fit`` returns, calibrated on the margins of ``unseen``."""
-    level = IsotonicRegression(featuresCol="_margin", weightCol="weight", predictionCol="_score").fit(unseen)
-    return lambda rows, name: level.transform(margins(trees, described(rows, text, stems))).withColumnRenamed("_score", name).drop("_vector", "_margin")
-
-
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, key: str = "doc_id", text: str = "text") -> Callable[[DataFrame, str], DataFrame]:
     """Fit on up to ``SAMPLE`` labelled documents of each kind; return a function that adds a score.
 
-    ``usable`` is a condition on the columns of ``labels``. The sample is split:
-    half for the stems, a quarter each for the trees and for their calibration.
-    If a quarter has fewer than ``LEAST`` of a label, all three learn from the whole
-    sample instead (``fit_crosswise``). The returned function takes a DataFrame with
-    a text column ``text`` and the name of the new column: a probability from 0 to 1.
+    ``usable`` is a condition on the columns of ``labels``. The trees learn from
+    documents described by the stems of the other parts, and the calibration from
+    margins given by the trees of the other parts. The returned function takes a
+    DataFrame with a text column ``text`` and the name of the new column: a
+    probability from 0 to 1. If the sample lacks toxic or clean documents, nothing
+    can be learned: a text with a known insult scores 1, any other 0.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "toxicity")
-    labelled_sample(docs, labels, "toxic", SAMPLE, usable, key, text).withColumn("part", F.pmod(F.xxhash64("key", F.lit("part")), F.lit(4))).write.parquet(path)
-    sample = spark.read.parquet(path)
-    kinds = [r["count"] for r in sample.where("part >= 2").groupBy("part", "label").count().collect()]
-    if len(kinds) < 4 or min(kinds) < LEAST:
-        return fit_crosswise(sample, text)
-    stems = learn_stems(sample.where("part < 2"))
-    train = described(sample.where("part >= 2"), "text", stems).select("part", "label", "weight", "_vector").coalesce(2).cache()
-    trees = boosted(train.where("part = 2"))
-    model = scorer(text, stems, trees, margins(trees, train.where("part = 3")))
-    train.unpersist()
-    return model
-
-
-def fit_crosswise(sample: DataFrame, text: str) -> Callable[[DataFrame, str], DataFrame]:
-    """Fit stems, trees and calibration on all of a sample with few documents of a label.
-
-    The sample is dealt into ``CROSS`` parts with equal shares of each label. The
-    trees learn from documents described by the stems of the other parts, and the
-    calibration from margins given by the trees of the other parts. That takes two
-    documents of each label; without them a text with a known insult scores 1, any other 0.
-    """
-    place = F.dense_rank().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
-    sample = sample.withColumn("place", place).withColumn("part", F.col("place") % CROSS).cache()
-    kinds = [r["documents"] for r in sample.groupBy("label").agg(F.max("place").alias("documents")).collect()]
-    if len(kinds) < 2 or min(kinds) < 2:
-        sample.unpersist()
-        return lambda rows, name: described(rows, text, {}).withColumn(name, F.when(vector_to_array("_vector")[FEATURES.index("any_insult")] > 0, 1.0).otherwise(0.0)).drop("_vector")
-    parts = [(F.col("part") == i, F.col("part") != i) for i in range(CROSS)]
-    train = reduce(DataFrame.unionByName, [described(sample.where(own), "text", learn_stems(sample.where(others))) for own, others in parts])
-    train = train.select("part", "label", "weight", "_vector").coalesce(1).cache()
-    unseen = reduce(DataFrame.unionByName, [margins(boosted(train.where(others)), train.where(own)) for own, others in parts])
-    model = scorer(text, learn_stems(sample), boosted(train), unseen)
-    train.unpersist()
-    sample.unpersist()
-    return model
+    # A shift by the label keeps two single documents of different labels in different parts.
+    part = ((F.col("place") + F.col("label")) % PARTS).cast("int")
+    labelled_sample(docs, labels, "toxic", SAMPLE, usable, key, text).withColumn("part", part).write.parquet(f"{path}/sample")
+    sample = spark.read.parquet(f"{path}/sample")
+    if sample.select("label").distinct().count() < 2:
+        known = vector_to_array("_vector")[FEATURES.index("any_insult")] > 0
+        return lambda rows, name: described(rows, text, F.lit(PARTS), {}).withColumn(name, known.cast("double")).drop("_vector")
+    stems = learn_stems(sample)
+    described(sample, "text", F.col("part"), stems).select("part", "label", "weight", "_vector").write.parquet(f"{path}/described")
+    train = spark.read.parquet(f"{path}/described").coalesce(1)  # a few numbers for each document of the sample
+    with ThreadPoolExecutor(PARTS + 1) as pool:
+        *judges, trees = pool.map(inheritable_thread_target(spark)(boosted), [*(train.where(F.col("part") != i) for i in range(PARTS)), train])
+    unseen = reduce(DataFrame.unionByName, [margins(judge, train.where(F.col("part") == i)) for i, judge in enumerate(judges)])
+    level = IsotonicRegression(featuresCol="_margin", weightCol="weight", predictionCol="_score").fit(unseen)
+    final = {PARTS: stems.get(PARTS, {})}
+    return lambda rows, name: level.transform(margins(trees, described(rows, text, F.lit(PARTS), final))).withColumnRenamed("_score", name).drop("_vector", "_margin")
 
 
 #: From this score on a text counts as toxic.

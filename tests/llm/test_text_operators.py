@@ -11,7 +11,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pytest
@@ -373,3 +373,27 @@ def test_toxicity_learns_from_few_labels(spark):
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(36)], "doc_id long, toxic int")
     scored = toxicity.fit(made(range(36)), labels)(made(range(100, 160)), "p").collect()
     assert {r["doc_id"]: r["p"] >= toxicity.THRESHOLD for r in scored} == {i: i % 3 == 0 for i in range(100, 160)}
+
+
+def test_toxicity_is_learned_from_any_number_of_labels(spark):
+    """Made-up documents; with one label of each kind there is still a model, with one kind only the insult list."""
+    rows = spark.createDataFrame([(0, "you idiot"), (1, "a calm day"), (2, None), (3, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    assert all(0 <= r["p"] <= 1 for r in toxicity.fit(rows, labels)(rows, "p").collect())
+    assert {r["doc_id"]: r["p"] for r in toxicity.fit(rows, labels.where("toxic = 0"))(rows, "p").collect()} == {0: 1, 1: 0, 2: 0, 3: 0}
+
+
+def test_stems_of_a_part_are_learned_from_the_other_parts(spark):
+    """Made-up documents: a plain count for every part, and for all parts together."""
+    texts = [(" ".join(["vokkel"] * (i % 3) + [f"drimm{i % 2}"] * (i % 5) + ["calm", "day"]), float(i % 2), i % toxicity.PARTS if i < 30 else 0) for i in range(60)]
+    got = toxicity.learn_stems(spark.createDataFrame(texts, "text string, label double, part int"))
+    for left_out in range(toxicity.PARTS + 1):
+        uses = {0.0: Counter(), 1.0: Counter()}
+        docs = Counter()
+        for text, label, part in texts:
+            if part != left_out:
+                uses[label].update(w[:4] for w in text.split())
+                docs.update({w[:4] for w in text.split()} if label else ())
+        bad, good = uses[1.0], uses[0.0]
+        ratio = {s: ((bad[s] + 0.1) / (bad.total() + 1)) / ((good[s] + 1) / (good.total() + 1)) for s in docs if docs[s] >= 4}
+        assert got.get(left_out, {}) == pytest.approx({s: log(r) for s, r in ratio.items() if r > 4})

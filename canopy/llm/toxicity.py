@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pandas as pd
@@ -27,7 +26,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from canopy.llm.samples import fold, labelled_sample
 from canopy.session import work_dir
@@ -168,8 +166,8 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, key: s
     stems = learn_stems(sample)
     described(sample, "text", F.col("part"), stems).select("part", "label", "weight", "_vector").write.parquet(f"{path}/described")
     train = spark.read.parquet(f"{path}/described").coalesce(1)  # a few numbers for each document of the sample
-    with ThreadPoolExecutor(PARTS + 1) as pool:
-        *judges, trees = pool.map(inheritable_thread_target(spark)(boosted), [*(train.where(F.col("part") != i) for i in range(PARTS)), train])
+    judges = [boosted(train.where(F.col("part") != i)) for i in range(PARTS)]
+    trees = boosted(train)
     unseen = reduce(DataFrame.unionByName, [margins(judge, train.where(F.col("part") == i)) for i, judge in enumerate(judges)])
     level = IsotonicRegression(featuresCol="_margin", weightCol="weight", predictionCol="_score").fit(unseen)
     final = {PARTS: stems.get(PARTS, {})}

@@ -2,56 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.session import checkpoint_root
+from canopy.session import checkpoint_root, work_dir
 
 
-def one_error_links(names: DataFrame, block: str, name: str) -> DataFrame:
-    """Links (``block``, ``a``, ``b``) that join all texts of equal ``block`` which are one error apart.
+def _one_error(a: Column, b: Column) -> Column:
+    """Whether one character added, missing or replaced, or two neighbours swapped, turn ``a`` into ``b``."""
 
-    An error is a character added, missing or replaced, or two neighbours swapped.
-    Each text is written under keys that another one shares exactly if such an error
-    leads to it, so no texts are compared in pairs: the text without its i-th
-    character, together with i, for a replaced one; the text with two neighbours in
-    order, with their place, for a swap; and the bare texts without one character for
-    a missing one. All texts under a key of the first two kinds are linked to the
-    least of them, and those under the third to the text that is that key. A key has
-    at most as many different texts as there are letters to put in.
+    def swapped(i: Column) -> Column:
+        return F.concat(a.substr(F.lit(1), i - 1), a.substr(i + 1, F.lit(1)), a.substr(i, F.lit(1)), a.substr(i + 2, F.length(a))) == b
+
+    apart = F.levenshtein(a, b, 2)
+    return (apart == 1) | ((apart == 2) & (F.length(a) == F.length(b)) & F.exists(F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))), swapped))
+
+
+def unharmed_parts(text: Column) -> Column:
+    """The two to four parts of a text of which any text one error apart has one as well.
+
+    An error touches at most two neighbouring characters, so it leaves the first or
+    the last characters alone if these are under half of the text. A longer text also
+    has the parts that a text with one character less is known by.
     """
-    n, text = F.length(name), F.col(name)
+    n = F.length(text)
+
+    def size(length: Column) -> Column:
+        return F.greatest(F.floor((length - 1) / 2), F.lit(0)).cast("int")
 
-    def part(start: Column | int, size: Column) -> Column:
-        return text.substr(F.lit(start) if isinstance(start, int) else start, size)
+    sizes = F.array_distinct(F.array(size(n), size(n - 1)))
+    ends = F.transform(sizes, lambda k: F.array(F.concat(F.lit("<"), text.substr(F.lit(1), k)), F.concat(F.lit(">"), text.substr(n - k + 1, k))))
+    return F.flatten(ends)
 
-    def without(i: Column) -> Column:
-        return F.concat(part(1, i - 1), part(i + 1, n))
 
-    def in_order(i: Column) -> Column:
-        a, b = part(i, F.lit(1)), part(i + 1, F.lit(1))
-        return F.concat(part(1, i - 1), F.least(a, b), F.greatest(a, b), part(i + 2, n))
+def one_error_links(names: DataFrame, block: str, name: str, crowd: int = 50) -> DataFrame:
+    """Links (``block``, ``a``, ``b``) between all texts of equal ``block`` that are one error apart.
 
-    def key(kind: str, i: Column, value: Column, whole: bool = False) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), i.alias("at"), value.alias("value"), F.lit(whole).alias("whole"))
+    An error is a character added, missing or replaced, or two neighbours swapped.
+    Texts are compared where they share an unharmed part. If more than ``crowd`` do,
+    only those are compared that are equal once a character is left out of one or
+    both, so the work doesn't grow with the square of a crowd.
+    """
+    text = F.col(name)
+    without = F.transform(F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1))), lambda i: F.concat(text.substr(F.lit(1), i - 1), text.substr(i + 1, F.length(name))))
+    written = names.select(block, name, F.explode(unharmed_parts(text)).alias("part")).repartition(block, "part")
+    crowded = F.count("*").over(Window.partitionBy(block, "part")) > crowd
+    keys = F.when(F.col("crowded"), F.array_distinct(F.array_append(without, text))).otherwise(F.array(F.lit("")))
+    # Dealt by block and part already, so the keys aren't shuffled.
+    shared = written.withColumn("crowded", crowded).select(block, "part", name, F.explode(keys).alias("key")).groupBy(block, "part", "key").agg(F.collect_set(name).alias("texts"))
+    pairs = F.flatten(F.transform("texts", lambda a: F.transform(F.filter("texts", lambda b: (a < b) & _one_error(a, b)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    return shared.where(F.size("texts") > 1).select(block, F.inline(pairs)).distinct()
 
-    every, none = F.sequence(F.lit(1), n), F.lit(0)
-    keys = F.concat(
-        F.transform(every, lambda i: key("replaced", i, without(i))),
-        F.transform(F.filter(every, lambda i: i < n), lambda i: key("swapped", i, in_order(i))),
-        F.array_distinct(F.transform(every, lambda i: key("missing", none, without(i)))),
-        F.array(key("missing", none, text, True)),
-    )
-    written = names.where(n > 0).select(block, name, F.inline(keys))
-    shared = written.groupBy(block, "kind", "at", "value").agg(F.collect_set(name).alias("texts"), F.max(F.when(F.col("whole"), text)).alias("bare"))
-    hub = F.when(F.col("kind") == "missing", F.col("bare")).otherwise(F.array_min("texts"))
-    linked = shared.where(F.size("texts") > 1).select(block, hub.alias("a"), F.explode("texts").alias("b"))
-    return linked.where("a <> b").distinct()
 
+def _least_reached(links):
+    """Every text in ``links`` with the least one that can be reached from it."""
+    towards: dict[str, str] = {}
 
-def components(links: DataFrame, block: str) -> DataFrame:
+    def least(x: str) -> str:
+        while towards.setdefault(x, x) != x:
+            towards[x] = x = towards[towards[x]]
+        return x
+
+    for a, b in links:
+        a, b = sorted((least(a), least(b)))
+        towards[b] = a
+    return [(x, least(x)) for x in towards]
+
+
+def components(links: DataFrame, block: str, together: int = 10_000) -> DataFrame:
     """For every text in ``links``: ``block``, ``node`` and ``least``, the least text that can be reached from it.
 
+    A block of up to ``together`` links is followed at once; larger ones are spread
+    over tasks and followed in rounds.
+    """
+    spark = links.sparkSession
+    path = work_dir(spark, "links")
+    links.write.parquet(path)
+    links = spark.read.parquet(path)
+    large = links.groupBy(block).count().where(F.col("count") > together).select(block)
+    large = spark.createDataFrame(large.collect(), large.schema)  # at most one in ``together`` links
+    reached = F.udf(_least_reached, "array<struct<node:string,least:string>>", useArrow=False)
+    listed = links.join(F.broadcast(large), block, "left_anti").groupBy(block).agg(F.collect_list(F.struct("a", "b")).alias("links"))
+    found = listed.select(block, F.inline(reached("links")))
+    return found if large.isEmpty() else found.unionByName(_components_in_rounds(links.join(F.broadcast(large), block, "left_semi"), block))
+
+
+def _components_in_rounds(links: DataFrame, block: str) -> DataFrame:
+    """``components`` for blocks of any size.
+
     Each round takes the least label among neighbours, then that label's own label,
     so that labels travel twice as far every time. A round ends in the shared
     checkpoint folder; the last one changes nothing.

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from canopy.operators.linking import components, one_error_links, unharmed_parts
 from canopy.plans import copy_check_jobs, identity_jobs
 from helpers import data_dir
 
@@ -45,6 +46,25 @@ def test_same_person_equals_comparing_all_names(spark):
     assert Counter((r["dob"], tuple(r["mbr_nbrs"]), r["records"]) for r in identity_jobs.same_person(table).collect()) == want
 
 
+def test_links_and_components_do_not_depend_on_how_full_a_block_is(spark):
+    draw = random.Random(3)
+    names = sorted({"".join(draw.choice("abé") for _ in range(draw.randint(0, 7))) for _ in range(300)})
+    table = spark.createDataFrame([("d", n) for n in names], "dob string, name string")
+    want = {(a, b) for a in names for b in names if a < b and one_error(a, b)}
+    for crowd in (2, 1000):
+        links = one_error_links(table, "dob", "name", crowd)
+        assert {(r["a"], r["b"]) for r in links.collect()} == want
+    at_once, in_rounds = ({tuple(r) for r in components(links, "dob", together).collect()} for together in (10**6, 1))
+    assert at_once == in_rounds and len(at_once) == len({x for pair in want for x in pair})
+
+
+def test_a_name_is_written_at_most_four_times(spark):
+    table = spark.createDataFrame([("d", "x" * n) for n in range(60)], "dob string, name string")
+    assert table.select(F.max(F.size(unharmed_parts(F.col("name"))))).first()[0] <= 4
+    plan = one_error_links(table, "dob", "name")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the parts, and the links found
+
+
 def test_identities_need_all_fields_and_a_real_date(spark):
     rows = [("1", "a", "b", "2000-02-29"), ("1", "a", "b", "2000-02-29"), ("2", "a", "b", "2000-02-30"), ("3", None, "b", "2000-02-29"), (None, "a", "b", "2000-02-29")]
     table = spark.createDataFrame(rows, "mbr_nbr string, lst_nm string, fst_nm string, dob string")

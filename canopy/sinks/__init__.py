@@ -67,9 +67,12 @@ def write_text(df: DataFrame, path: str) -> None:
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write JSON lines keeping null fields; ``single_file`` only for small snapshots."""
+    """Write gzipped JSON lines keeping null fields; ``single_file`` only for small snapshots.
+
+    Every line repeats all field names, so the files take a small part of their plain size.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    out.write.mode("overwrite").option("ignoreNullFields", False).option("compression", "gzip").json(path)
 
 
 def write_table(df: DataFrame, name: str) -> None:

@@ -221,7 +221,11 @@ def test_json_snapshot_round_trip_and_conformed_schema(spark):
 
     d = folder("sf0.001")
     records = E.records_from_flat(E.conform_source(spark.read.parquet(os.path.join(d, "member_coverages.parquet"))), providers=True)
-    back = sink_json_snapshot(spark, d, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/json")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/json"
+    back = sink_json_snapshot(spark, d, path)
+    files = [os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-")]
+    lines = sum(len(r[0].encode()) + 1 for r in spark.read.text(path).collect())
+    assert sum(map(os.path.getsize, files)) < lines / 5  # every line repeats all field names
     assert spark_rows(back) == spark_rows(records.to(E.record_schema(providers=True)))
     conformed = conform_schema(spark, d)
     assert conformed.schema.simpleString() == E.record_schema(providers=True).simpleString()

@@ -12,17 +12,29 @@ from pyspark.sql import functions as F
 
 from canopy.operators.mapping import OutCol
 from canopy.plans import enrollment as E
-from canopy.plans.extract_jobs import rule_book, ruled_records, source_rows
+from canopy.plans.extract_jobs import EXTRACT_GROUP, rule_book, source_rows
 
 POLICY = list(E.POLICY_KEYS)
 COLUMNS = list(E.EXTRACT_COLUMNS)
 RANGE = "key_range"
+RANGES = 64
 
 
-def policy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract with the key of each row's policy."""
+def _range(ranges: int) -> Column:
+    return F.pmod(F.xxhash64(*POLICY, F.lit("range")), F.lit(ranges)).cast("int")
+
+
+def policy_extract(spark: SparkSession, data_dir: str, ranges: int = RANGES) -> DataFrame:
+    """The extract with the key of each row's policy.
+
+    Policies are nested by parts of the key ranges, so each task holds rows of a
+    few ranges and they can be stored without another shuffle.
+    """
+    parts = source_rows(spark, data_dir).withColumn("__part", _range(16 * ranges)).repartition("__part")
+    records = E.records_per_delivery(parts, "__part", shuffle=False)
+    ruled = E.apply_rules(records, E.rules_from_table(rule_book(spark, data_dir), records), EXTRACT_GROUP)
     key = [OutCol("sub_id", "policy", "subscriberID"), OutCol("corp_ent_cd", "policy", "corporationEntityCode")]
-    return E.leaf_columns(ruled_records(source_rows(spark, data_dir), rule_book(spark, data_dir)), key + E.EXTRACT_LAYOUT)
+    return E.leaf_columns(ruled, key + E.EXTRACT_LAYOUT)
 
 
 def _digest(row: Column) -> list[Column]:
@@ -30,18 +42,23 @@ def _digest(row: Column) -> list[Column]:
     return [F.count("*").alias("n"), F.sum(F.pmod(row, F.lit((1 << 61) - 1)).cast("decimal(38,0)")).alias("digest")]
 
 
-def store_extract(rows: DataFrame, path: str, ranges: int = 64) -> None:
+def _write(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("compression", "zstd").partitionBy(RANGE).parquet(path)
+
+
+def store_extract(rows: DataFrame, path: str, ranges: int = RANGES, together: bool = False) -> None:
     """Replace ``path`` with the rows (policy key and extract columns), and the digests of their policies and ranges.
 
     Extracts to be compared need the same number of ``ranges``; take more for larger ones.
+    ``together``: each task has rows of a few ranges already, so they aren't shuffled.
     """
     spark = rows.sparkSession
-    where = F.pmod(F.xxhash64(*POLICY, F.lit("range")), F.lit(ranges)).cast("int").alias(RANGE)
-    rows.select(*POLICY, *COLUMNS, where).hint("rebalance", RANGE).write.mode("overwrite").partitionBy(RANGE).parquet(f"{path}/rows")
+    stored = rows.select(*POLICY, *COLUMNS, _range(ranges).alias(RANGE))
+    _write(stored if together else stored.hint("rebalance", RANGE), f"{path}/rows")
     # Nulls are skipped by the hash, so each value also says whether it is there.
     row = F.xxhash64(*[x for c in COLUMNS for x in (F.col(c), F.col(c).isNull())])
-    policies = spark.read.schema(rows.select(*POLICY, *COLUMNS, where).schema).parquet(f"{path}/rows").groupBy(RANGE, *POLICY).agg(*_digest(row))
-    policies.hint("rebalance", RANGE).write.mode("overwrite").partitionBy(RANGE).parquet(f"{path}/policies")
+    policies = spark.read.schema(stored.schema).parquet(f"{path}/rows").groupBy(RANGE, *POLICY).agg(*_digest(row))
+    _write(policies.hint("rebalance", RANGE), f"{path}/policies")
     found = spark.read.schema(policies.schema).parquet(f"{path}/policies").groupBy(RANGE).agg(*_digest(F.xxhash64(*POLICY, "n", "digest")))
     found.withColumn("ranges", F.lit(ranges)).write.mode("overwrite").parquet(f"{path}/ranges")
 

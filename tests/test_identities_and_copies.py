@@ -97,3 +97,13 @@ def test_equal_parts_are_not_read_again(spark, extracts):
     assert 1 <= len(copy_check_jobs.differing_ranges(spark, f"{root}/a", f"{root}/b")) <= 3
     plan = copy_check_jobs.compare_extracts(spark, f"{root}/a", f"{root}/b")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PartitionFilters: [isnotnull(key_range") + plan.count("PartitionFilters: [key_range") >= 4
+
+
+def test_extract_rows_of_a_key_range_lie_together_and_are_stored_as_they_are(spark, extracts, tmp_path):
+    rows = copy_check_jobs.policy_extract(spark, data_dir("sf0.001"))
+    copy_check_jobs.store_extract(rows, str(tmp_path), together=True)
+    assert copy_check_jobs.differing_ranges(spark, f"{extracts[0]}/a", str(tmp_path)) == []
+    assert copy_check_jobs.compare_extracts(spark, f"{extracts[0]}/a", str(tmp_path)).count() == 0
+    key_range = F.pmod(F.xxhash64("sub_id", "corp_ent_cd", F.lit("range")), F.lit(16 * 64)).alias("part")
+    tasks = rows.select(key_range, F.spark_partition_id().alias("task")).groupBy("part").agg(F.count_distinct("task").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] == 1

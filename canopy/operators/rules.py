@@ -176,6 +176,19 @@ def stable_pass_bound(rules: Sequence[Rule]) -> int | None:
     return max(steps, default=0) + 1 if len(ready) == len(rules) else None
 
 
+def still_to_fire(rules: Sequence[Rule]) -> list[Rule]:
+    """The ordered rules that can fire anywhere once a whole pass of ``rules`` has run.
+
+    The condition of any other rule reads only what was final when the pass came to it.
+    """
+    if any(r.reads is None for r in rules):
+        return list(rules)
+    found = {i for i, r in enumerate(rules) if any(w.writes & r.reads for w in rules[i + 1 :])}
+    while more := {i for i, r in enumerate(rules) if i not in found and any(rules[j].writes & r.reads for j in found)}:
+        found |= more
+    return [r for i, r in enumerate(rules) if i in found]
+
+
 def fuse_rules(rules: Sequence[Rule]) -> list[list[Rule]]:
     """Split ordered rules into blocks that can share one projection.
 

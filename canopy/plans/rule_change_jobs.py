@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from canopy.operators.mapping import leaf_array
-from canopy.operators.rules import Rule, RuleRow, compile_rule_table, load_rule_table, order_rules, stable_pass_bound
+from canopy.operators.rules import Rule, RuleRow, compile_rule_table, load_rule_table, order_rules, stable_pass_bound, still_to_fire
 from canopy.plans import enrollment as E
 from canopy.plans.extract_jobs import EXTRACT_GROUP, rule_book, source_rows
 from canopy.plans.rule_jobs import firing_events
@@ -28,7 +28,7 @@ def rules_pending(spark: SparkSession, data_dir: str, limit: int = PASS_LIMIT) -
     fired = F.transform(firing_events(), lambda e: e["rule"])
     within = E.apply_rules(records, rules, EXTRACT_GROUP, limit).withColumns({"__error": F.col("ruleError"), "__within": fired})
     bound = stable_pass_bound(rules)
-    after = E.apply_rules(within, rules, EXTRACT_GROUP, None if bound is None else max(bound - limit, 0))
+    after = E.apply_rules(within, still_to_fire(rules) if limit else rules, EXTRACT_GROUP, None if bound is None else max(bound - limit, 0))
 
     def times(rule: Column, names: str) -> Column:
         return F.size(F.filter(names, lambda x: x == rule))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from canopy.operators.entities import map_entities
 from canopy.operators.mapping import OutCol
 from canopy.operators.rule_function import rule_pass
-from canopy.operators.rules import Rule, RuleRow, compile_rule_table, order_rules, stable_pass_bound
+from canopy.operators.rules import Rule, RuleRow, compile_rule_table, order_rules, stable_pass_bound, still_to_fire
 from canopy.plans import enrollment as E
 from canopy.plans.extract_jobs import rule_book, source_rows
 from helpers import spark_rows
@@ -96,6 +96,17 @@ def test_stable_bound_of_shipped_rules(spark):
     assert stable_pass_bound(rules) == 2
 
 
+def test_only_rules_fed_by_later_ones_can_still_fire(spark):
+    table = [
+        rule_row("A", 9, "coverage", "coverageCode", "not_null", None, "subGroup", "const", "1"),
+        rule_row("B", 8, "coverage", "subGroup", "not_null", None, "pendThruDate", "const", "2"),
+        rule_row("C", 7, "coverage", "grpID", "not_null", None, "coverageCode", "const", "3"),
+        rule_row("D", 6, "coverage", "coverageCode", "not_null", None, "payThruDate", "const", "4"),
+    ]
+    rules = order_rules(compile_rule_table(table, E.RULE_MODEL, E.records_from_flat(rows(spark, [base()])).schema))
+    assert [r.name for r in still_to_fire(rules)] == ["A", "B"]
+
+
 def test_empty_rule_set_changes_no_data(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     records = E.records_from_flat(source_rows(spark, folder))

@@ -21,6 +21,25 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 EntityFn = Callable[[dict], dict]
 
 
+def python_values(array) -> list:
+    """``array.to_pylist()`` of an Arrow array, much faster for nested values since it goes column by column."""
+    from pyarrow import types
+
+    if array.null_count == len(array):
+        return [None] * len(array)
+    if types.is_list(array.type):
+        values, out, at = python_values(array.flatten()), [], 0
+        for n in array.value_lengths().to_pylist():
+            out.append(None if n is None else values[at : at + n])
+            at += n or 0
+        return out
+    if types.is_struct(array.type) and array.type.num_fields:
+        names = [f.name for f in array.type]
+        rows = [dict(zip(names, values)) for values in zip(*map(python_values, array.flatten()))]
+        return rows if not array.null_count else [r if ok else None for r, ok in zip(rows, array.is_valid().to_pylist())]
+    return array.to_pylist()
+
+
 def map_entities(
     df: DataFrame,
     fn: Callable[..., dict],
@@ -48,7 +67,7 @@ def map_entities(
         part = TaskContext.get().partitionId() if with_index else None
         for batch in batches:
             out = []
-            for i, entity in enumerate(batch.to_pylist()):
+            for i, entity in enumerate(python_values(batch.to_struct_array())):
                 try:
                     result = fn(entity, part) if with_index else fn(entity)
                 except Exception as exc:

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from canopy.operators.entities import map_entities
+from canopy.operators.entities import map_entities, python_values
 from canopy.operators.mapping import OutCol
 from canopy.operators.rule_function import rule_pass
 from canopy.operators.rules import Rule, RuleRow, compile_rule_table, order_rules, stable_pass_bound, still_to_fire
@@ -154,6 +154,14 @@ def test_python_function_agrees_with_expressions(spark):
         assert spark_rows(by_python) == spark_rows(by_columns.select(*by_python.columns))
 
 
+def test_nested_values_are_read_by_column():
+    import pyarrow as pa
+
+    made = [{"a": 1, "b": [{"c": "x", "d": []}, None, {"c": None, "d": ["y", None]}]}, {"a": None, "b": None}, None, {"a": 2, "b": []}]
+    for values in (pa.array(made), pa.array(made)[1:], pa.array(made)[2:3], pa.array(made)[:0]):
+        assert python_values(values) == values.to_pylist()
+
+
 def test_entity_failure_is_caught_per_entity(spark):
     records = E.ENGINE.prepare(E.records_from_flat(rows(spark, [base(sub_id="A"), base(sub_id="B")])))
 

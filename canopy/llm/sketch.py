@@ -9,8 +9,11 @@ compared, or merged, below the smaller limit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,21 +65,28 @@ def containment(a: str | None, b: str | None) -> float | None:
     return len(np.intersect1d(hashes_a, hashes_b, assume_unique=True)) / least if least else 0.0
 
 
-def fingerprints_of(**texts: Column) -> Column:
+def fingerprints_of(near: Sequence[tuple[str, str]] = (), **texts: Column) -> Column:
     """A struct with the fingerprint of each text column under the name given for it; null counts as empty.
 
+    For every pair of names in ``near`` it also has their ``containment``, as ``near_<second name>``.
     A text that also stands in the row before, in any of the columns, is not read again.
+    Texts are taken from a batch a few at a time, so long ones don't pile up.
     """
     names = list(texts)
+    fields = [(name, pa.string()) for name in names] + [(f"near_{b}", pa.float64()) for _, b in near]
 
-    @F.pandas_udf(", ".join(f"{name} string" for name in names))
-    def made(rows: pd.DataFrame) -> pd.DataFrame:
+    @F.arrow_udf(", ".join(f"{name} {'string' if kind == pa.string() else 'double'}" for name, kind in fields))
+    def made(rows: pa.Array) -> pa.Array:
         known: dict[str, str] = {}
-        found = []
-        for row in rows.itertuples(index=False, name=None):
-            known = {text: known.get(text) or sketch(text) for text in row}
-            found.append([known[text] for text in row])
-        return pd.DataFrame(found, columns=names, dtype="str")
+        parts = [pa.array([], pa.struct(fields))]
+        for at in range(0, len(rows), 100):
+            found = []
+            for row in zip(*(column.to_pylist() for column in rows.slice(at, 100).flatten()), strict=True):
+                known = {text: known.get(text) or sketch(text) for text in row}
+                of = dict(zip(names, (known[text] for text in row)))
+                found.append(of | {f"near_{b}": containment(of[a], of[b]) for a, b in near})
+            parts.append(pa.array(found, pa.struct(fields)))
+        return pa.concat_arrays(parts)
 
     return made(F.struct(*(F.coalesce(text, F.lit("")).alias(name) for name, text in texts.items())))
 

@@ -36,9 +36,8 @@ def is_valid_date(col: Column) -> Column:
 
 
 def _format_date(d: Column) -> Column:
-    # Written by hand: the datetime formatter prefixes years past 9999 with '+'.
-    # At least four year digits, never cut (lpad would cut a five-digit year).
-    return F.when(d.isNotNull(), F.format_string("%04d-%02d-%02d", F.year(d), F.month(d), F.dayofmonth(d)))
+    # As text, years past 9999 begin with '+', which is left out, and the sign of a year before 0 counts as one of four places.
+    return F.regexp_replace(d.cast(StringType()), "^[+]|(?<=^-)0", "")
 
 
 def add_days(col: Column, days: int) -> Column:

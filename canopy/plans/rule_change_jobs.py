@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from canopy.operators.mapping import leaf_array
-from canopy.operators.rules import Rule, RuleRow, compile_rule_table, load_rule_table, order_rules, stable_pass_bound, still_to_fire
+from canopy.operators.rules import compile_rule_table, load_rule_table, order_rules, stable_pass_bound, still_to_fire
+from canopy.operators.switched_rules import switched_changes
 from canopy.plans import enrollment as E
 from canopy.plans.extract_jobs import EXTRACT_GROUP, rule_book, source_rows
+from canopy.plans.flat_rule_jobs import POLICY, flat_records
 from canopy.plans.rule_jobs import firing_events
 
 #: Passes of the extract.
 PASS_LIMIT = 1
 
-SWITCHED = "__switched"
-
 
 def rules_pending(spark: SparkSession, data_dir: str, limit: int = PASS_LIMIT) -> DataFrame:
     """Per policy: the rules that would still fire, and how often, if passes went on after ``limit``."""
@@ -45,52 +43,31 @@ def rules_pending(spark: SparkSession, data_dir: str, limit: int = PASS_LIMIT) -
     )
 
 
-def _switchable(rule: Rule, row: RuleRow) -> Rule:
-    """The rule as it runs where ``SWITCHED`` names the one rule whose enabled flag is reversed."""
-
-    def when(scope) -> Column:
-        own = scope[SWITCHED] == F.lit(row.rule_name)
-        return (~own if row.enabled else own) & rule.when(scope)
-
-    return replace(rule, when=when)
-
-
-def _changed_columns(old: Column, new: Column) -> Column:
-    """Extract columns that differ between two extract rows, as bits in column order."""
-    bits = [F.when(old[c].eqNullSafe(new[c]), F.lit(0)).otherwise(F.lit(1 << i)).cast("long") for i, c in enumerate(E.EXTRACT_COLUMNS)]
-    return F.when(old.eqNullSafe(new), F.lit(0).cast("long")).otherwise(reduce(Column.bitwiseOR, bits))
+def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule of the extract: the rows, policies and columns that change if it alone is switched on or off."""
+    return impact_of_switching(source_rows(spark, data_dir), rule_book(spark, data_dir))
 
 
-def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rule of the extract: the rows, policies and columns that change if it alone is switched on or off.
+def impact_of_switching(flat: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """What switching each extract rule of ``rule_table`` changes in the extract of ``flat``.
 
-    Policies are nested once. Each is extracted with the stored rules and then,
-    in the same task, once for every switched rule; only counts are shuffled.
+    Each row tells for all rules at once which of its columns would change. These are
+    counted by policy, and then the policies.
     """
-    rows = [r for r in load_rule_table(rule_book(spark, data_dir)) if r.rule_group == EXTRACT_GROUP]
-    records = E.records_from_flat(source_rows(spark, data_dir))
-    rules = compile_rule_table([replace(r, enabled=True) for r in rows], E.RULE_MODEL, records.schema)
-    extracted = leaf_array(list(E.RECORD_LEVELS), E.EXTRACT_LAYOUT).cast(ArrayType(E.EXTRACT_SCHEMA))
-
-    stored = E.apply_rules(records.withColumn("__record", F.struct("*")), [rule for rule, row in zip(rules, rows) if row.enabled], EXTRACT_GROUP)
-    names = F.array(*(F.lit(r.rule_name) for r in rows)).cast("array<string>")
-    variants = stored.select("__record", extracted.alias("__stored")).select("__record.*", "__stored", F.explode(names).alias(SWITCHED))
-    switched = E.apply_rules(variants, [_switchable(rule, row) for rule, row in zip(rules, rows)], EXTRACT_GROUP)
-
-    changes = F.filter(F.zip_with("__stored", extracted, _changed_columns), lambda bits: bits != 0)
-    found = switched.select(F.col(SWITCHED).alias("rule_name"), changes.alias("changes")).groupBy("rule_name").agg(
-        F.sum(F.size("changes")).alias("rows_changed"),
-        F.count_if(F.size("changes") > 0).alias("policies_changed"),
-        F.bit_or(F.aggregate("changes", F.lit(0).cast("long"), Column.bitwiseOR)).alias("bits"),
-    )
-    catalog = spark.createDataFrame([(r.rule_name, r.enabled) for r in rows], "rule_name string, enabled boolean")
+    schema = E.record_schema(providers=False)
+    rows = [r for r in load_rule_table(rule_table) if r.rule_group == EXTRACT_GROUP]
+    rules = order_rules(compile_rule_table([replace(r, enabled=True) for r in rows], E.RULE_MODEL, schema))
+    enabled = {r.rule_name for r in rows if r.enabled}
+    # A column is its field, at most with spaces added, so it changes when the field does.
+    changes = switched_changes(flat_records(flat), rules, enabled, E.RULE_MODEL, schema, POLICY, [c.field for c in E.EXTRACT_LAYOUT])
+
+    numbers = range(len(rules))
+    in_policy = [[F.count_if(F.col(f"change{i}") != 0).alias(f"rows{i}"), F.bit_or(f"change{i}").alias(f"bits{i}")] for i in numbers]
+    in_all = [[F.sum(f"rows{i}").alias(f"rows{i}"), F.count_if(F.col(f"rows{i}") > 0).alias(f"policies{i}"), F.bit_or(f"bits{i}").alias(f"bits{i}")] for i in numbers]
+    counted = changes.groupBy(*POLICY).agg(F.count("*"), *chain(*in_policy)).agg(F.count("*"), *chain(*in_all))
+
+    impact = "struct<rule_name: string, enabled: boolean, rows_changed: bigint, policies_changed: bigint, bits: bigint>"
+    found = [F.struct(F.lit(r.name), F.lit(r.name in enabled), F.coalesce(f"rows{i}", F.lit(0)), f"policies{i}", F.coalesce(f"bits{i}", F.lit(0))).cast(impact) for i, r in enumerate(rules)]
     columns = F.array(*(F.struct(F.lit(c).alias("name"), F.lit(1 << i).cast("long").alias("bit")) for i, c in enumerate(E.EXTRACT_COLUMNS)))
-    changed = F.filter(columns, lambda c: F.coalesce("bits", F.lit(0)).bitwiseAND(c["bit"]) != 0)
-    # One row a rule on either side.
-    return catalog.join(found, "rule_name", "left").select(
-        "rule_name",
-        "enabled",
-        F.coalesce("rows_changed", F.lit(0)).cast("long").alias("rows_changed"),
-        F.coalesce("policies_changed", F.lit(0)).cast("long").alias("policies_changed"),
-        F.transform(changed, lambda c: c["name"]).alias("columns_changed"),
-    )
+    changed = F.transform(F.filter(columns, lambda c: F.col("bits").bitwiseAND(c["bit"]) != 0), lambda c: c["name"])
+    return counted.select(F.inline(F.array(*found).cast(f"array<{impact}>"))).select("rule_name", "enabled", "rows_changed", "policies_changed", changed.alias("columns_changed"))

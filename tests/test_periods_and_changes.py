@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import datetime as dt
+import random
 from collections import Counter
 from dataclasses import replace
 
@@ -18,6 +19,8 @@ from canopy.plans import enrollment as E
 from canopy.plans import feed_audit_jobs, feed_jobs, period_jobs, rule_change_jobs
 from canopy.plans.extract_jobs import rule_book, ruled_records, source_rows
 from helpers import data_dir, diff
+from test_flat_rules import book
+from test_rules import random_rule_table
 
 
 def test_periods_join_and_count(spark):
@@ -73,9 +76,7 @@ def extract_of(policy: dict) -> list[tuple]:
     return [tuple(v if v is None else v + " " * o.pad for v, o in zip(row, E.EXTRACT_LAYOUT)) for row in values]
 
 
-def test_rule_impact(spark, policies):
-    folder = data_dir("sf0.001")
-    rules = load_rule_table(rule_book(spark, folder))
+def impact(policies: list[dict], rules: list) -> dict:
     stored = [extract_of(run(p, rules)) for p in policies]
     want = {}
     for rule in (r for r in rules if r.rule_group == "extract"):
@@ -85,8 +86,26 @@ def test_rule_impact(spark, policies):
             changed = [{c for c, a, b in zip(E.EXTRACT_COLUMNS, x, y) if a != b} for x, y in zip(old, extract_of(run(p, switched)))]
             rows, touched, columns = rows + sum(map(bool, changed)), touched + any(changed), columns.union(*changed)
         want[rule.rule_name] = (rule.enabled, rows, touched, [c for c in E.EXTRACT_COLUMNS if c in columns])
-    got = {r[0]: tuple(r[1:]) for r in rule_change_jobs.rule_impact(spark, folder).collect()}
+    return want
+
+
+def test_rule_impact(spark, policies):
+    folder = data_dir("sf0.001")
+    want = impact(policies, load_rule_table(rule_book(spark, folder)))
+    found = rule_change_jobs.rule_impact(spark, folder)
+    got = {r[0]: tuple(r[1:]) for r in found.collect()}
     assert got == want and any(w[1] for w in want.values())
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()  # policies are not repeated for every rule
+
+
+def test_impact_of_random_rules(spark, policies):
+    flat, rng = source_rows(spark, data_dir("sf0.001")).cache(), random.Random(5)
+    for _ in range(6):
+        rules = [replace(r, rule_group="extract", enabled=rng.random() < 0.7) for r in random_rule_table(rng, rng.randint(4, 8))]
+        got = {r[0]: tuple(r[1:]) for r in rule_change_jobs.impact_of_switching(flat, book(spark, rules)).collect()}
+        want = impact(policies, rules)
+        assert got == want, "\n".join(map(str, rules))
+    assert rule_change_jobs.impact_of_switching(flat, book(spark, rules).limit(0)).collect() == []
 
 
 def test_extract_by_delivery_day(spark):

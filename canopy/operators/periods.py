@@ -14,14 +14,28 @@ from pyspark.sql import functions as F
 def continuous_spans(periods: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
     """Join periods of equal ``keys`` that overlap or adjoin: ``keys``, ``first``, ``last`` and the number of ``periods``.
 
-    Null keys are equal. One shuffle by the keys serves the window and the sums.
+    Null keys are equal. All windows use one order, so rows are shuffled and sorted once
+    and no table of spans is held in memory.
     """
     order = Window.partitionBy(*keys).orderBy(first, last)
-    covered = F.max(last).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(F.col(first) <= covered + 1, 0).otherwise(1)
-    numbered = periods.withColumn("__begins", begins).withColumn("__span", F.sum("__begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = numbered.groupBy(*keys, "__span").agg(F.min(first).alias(first), F.max(last).alias(last), F.count(F.lit(1)).alias("periods"))
-    return spans.drop("__span")
+    before, whole = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = periods.select(
+        *keys,
+        first,
+        F.max(last).over(before).alias("__covered"),
+        F.row_number().over(order).alias("__row"),
+        F.max(last).over(whole).alias("__end"),
+        F.count(F.lit(1)).over(whole).alias("__rows"),
+    )
+    # A span ends with what was covered before the next one begins.
+    begins = seen.where(~F.coalesce(F.col(first) <= F.col("__covered") + 1, F.lit(False)))
+    following = Window.partitionBy(*keys).orderBy(first)
+    return begins.select(
+        *keys,
+        first,
+        F.coalesce(F.lead("__covered").over(following), "__end").alias(last),
+        (F.coalesce(F.lead("__row").over(following), F.col("__rows") + 1) - F.col("__row")).alias("periods"),
+    )
 
 
 def covered_counts(spans: DataFrame, keys: Sequence[str], first: str, last: str, unit: str, count: str) -> DataFrame:
@@ -44,8 +58,12 @@ def overlaps(periods: DataFrame, keys: Sequence[str], member: str, first: str, l
     two neighbouring changes form a stretch; those with two members or more are
     numbered, and each span is dealt to the numbers between its first and last unit.
     So there are as many rows in between as members in the result, and no pairs.
+    Spans that overlap no other are left out before all that.
     """
     spans = continuous_spans(periods, [*keys, member], first, last).select(F.struct(*keys).alias("__key"), member, first, last)
+    by_start = Window.partitionBy("__key").orderBy(first)
+    reached = F.max(last).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumns({"__reached": reached, "__next": F.lead(first).over(by_start)}).where(f"__reached >= {first} OR __next <= {last}").drop("__reached", "__next")
     change = F.array(F.struct(F.col(first).alias("__at"), F.lit(1).alias("__by")), F.struct((F.col(last) + 1).alias("__at"), F.lit(-1).alias("__by")))
     changes = spans.select("__key", F.inline(change)).groupBy("__key", "__at").agg(F.sum("__by").alias("__by"))
     order = Window.partitionBy("__key").orderBy("__at")

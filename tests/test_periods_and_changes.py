@@ -31,6 +31,8 @@ def test_periods_join_and_count(spark):
     counts = {(r["k"], r["u"]): r["n"] for r in covered_counts(periods, ["k"], "first", "last", "u", "n").collect()}
     assert counts == Counter((k, u) for k, a, b in rows for u in range(a, b + 1))
     assert continuous_spans(periods.limit(0), ["k"], "first", "last").count() == 0
+    plan = continuous_spans(periods, ["k"], "first", "last")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan  # a table of all spans would have to fit a task's memory
 
 
 def test_every_row_is_in_a_span_or_set_aside(spark, tmp_path):

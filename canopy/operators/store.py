@@ -102,14 +102,17 @@ class EntityStore:
     def latest(self) -> DataFrame:
         """The newest version of every key, tombstones included.
 
-        ``max_by`` on the stamp combines versions map-side before the shuffle,
-        so a key with very many versions does not load one task. A seed version
-        (null stamp) loses to any delivered version.
+        It is found from keys and stamps, combined map-side, so a key with very
+        many versions does not load one task. The entities are then picked by
+        their place in the stored files and never sorted, however large they
+        are. A seed version (null stamp) loses to any delivered version.
         """
         versions = self.versions()
-        others = [c for c in versions.columns if c not in self.keys]
-        newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*others), self._stamp()).alias("__v"))
-        return newest.select(*self.keys, *[F.col("__v")[c].alias(c) for c in others])
+        place = [BUCKET, "__file", "__row"]
+        placed = versions.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+        newest = placed.groupBy(*self.keys).agg(F.max(F.struct(self._stamp().alias("stamp"), *place)).alias("__v"))
+        picked = placed.join(newest.select(*[F.col("__v")[c].alias(c) for c in place]).hint("shuffle_hash"), place, "left_semi")
+        return picked.select(*self.keys, *[c for c in versions.columns if c not in self.keys])
 
     @staticmethod
     def _stamp() -> Column:

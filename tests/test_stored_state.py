@@ -72,6 +72,14 @@ def test_merge_compares_stamps_without_reading_entities(spark):
     assert "members" not in plan.split("ReadSchema")[1] and "key_bucket" in plan.split("PartitionFilters")[1]
 
 
+def test_newest_versions_are_found_without_sorting_entities(spark):
+    store = EntityStore(spark, scratch() + "/store", ["k"])
+    store.seed(spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), (None, "z"), (None, "z")], "k string, payload string"))
+    plan = store.latest()._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Aggregate(" in step and "payload" in step] and "SortMergeJoin" not in plan
+    assert spark_rows(store.current().select("k", "payload")) == {("a", "x"): 1, ("b", "y"): 1, (None, "z"): 1}
+
+
 def test_large_buckets_are_written_by_several_tasks(spark):
     before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.shuffle.partitions")}
     path = scratch() + "/store"
